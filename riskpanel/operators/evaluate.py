@@ -259,3 +259,15 @@ def read_report(spark, path: str, splits: Sequence[str] = ("train", "test")) ->
     report = spark.read.schema(_report_schema(splits)).json(path)
     parts = [f"'{s}', '{v}', '{m}', `{s}`.`{v}`.`{m}`" for s in splits for v in VIEWS for m in METRICS]
     return report.selectExpr(f"stack({len(parts)}, {', '.join(parts)}) as (split, view, metric, value)")
+
+
+def binned_roc_auc(scored: DataFrame, label: str, prob: str, resolution: int = 1000) -> DataFrame:
+    """ROC-AUC after rounding scores down to multiples of ``1 / resolution``.
+
+    The per-score table then has at most ``resolution + 1`` rows, whatever the data size;
+    the error against the exact AUC is at most half the share of positive-negative pairs
+    that share a bin.
+    """
+    binned = scored.select(F.col(label), (F.floor(F.col(prob) * resolution) / resolution).alias("_p"))
+    wide = metric_columns(score_table(prepare(binned, label, "_p", None)))
+    return wide.select(F.col("roc_auc_plain").alias("auc_approx"))
