@@ -152,3 +152,23 @@ def approx_median(units: DataFrame, column: str, accuracy: int = 10_000) -> Data
     values = units.where(F.col(column).isNotNull())
     return values.agg(F.count(F.lit(1)).alias("n"),
                       F.percentile_approx(column, 0.5, accuracy).alias("median_approx"))
+
+
+class CoverageError(RuntimeError):
+    """An enrichment reached too few units to be trusted."""
+
+
+def coverage_check(units: DataFrame, column: str, minimum: float = 0.90) -> DataFrame:
+    """(n_pupils, n_enriched, coverage, passed); raises unless coverage is above ``minimum``.
+
+    The report row is computed (and printed) before the error is raised.
+    """
+    agg = units.agg(F.count(F.lit(1)).alias("n_pupils"), F.count(column).alias("n_enriched"))
+    report = agg.select("n_pupils", "n_enriched",
+                        F.when(F.col("n_pupils") > 0, F.col("n_enriched") / F.col("n_pupils")).alias("coverage"))
+    report = report.withColumn("passed", F.coalesce(F.col("coverage") > minimum, F.lit(False)))
+    row = report.first()
+    print(f"coverage of {column}: {row['n_enriched']} of {row['n_pupils']} ({row['coverage']})")
+    if not row["passed"]:
+        raise CoverageError(f"coverage of {column} is {row['coverage']}, not above {minimum}")
+    return report

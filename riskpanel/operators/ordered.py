@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,3 +133,41 @@ def rank_correlation(pairs: DataFrame, x: str, y: str, by: Sequence[str] = (),
     return ranked.groupBy(*by).agg(
         F.when((n >= 2) & (F.stddev_pop("_rx") > 0) & (F.stddev_pop("_ry") > 0), rho).alias("rho"),
         n.alias("n_pairs"))
+
+
+def grouped_quantiles(long: DataFrame, by: str, value: str, probs: Sequence[float],
+                      buckets: int | None = None) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of ``value`` for every ``by`` group at once.
+
+    ``long`` has one row per (group, value); all groups share the bucketed running
+    totals, so the cost does not grow with the number of groups. Only the few values
+    covering the wanted ranks reach the driver.
+    """
+    # The values feed three small jobs (counts, bucket edges, ranks): keep them once.
+    clean = long.where(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias(value))
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r[by]: int(r["n"]) for r in clean.groupBy(by).agg(F.count(F.lit(1)).alias("n")).collect()}
+    wanted = []
+    for g, n in counts.items():
+        for q in probs:
+            h = (n - 1) * float(q)
+            wanted += [(g, math.floor(h)), (g, math.ceil(h))]
+    if not wanted:
+        return {}
+    spark = long.sparkSession
+    ranks = spark.createDataFrame(sorted(set(wanted)), f"{by} string, r long")
+    counted = cumulative_by_value(clean.withColumn("_n", F.lit(1)), value, ["_n"], [by], buckets=buckets)
+    hits = (counted.join(F.broadcast(ranks), by)
+            .where((F.col("cum__n") <= F.col("r")) & (F.col("r") < F.col("cum__n") + F.col("_n")))
+            .select(by, "r", value).collect())
+    clean.unpersist()
+    at = {(row[by], int(row["r"])): float(row[value]) for row in hits}
+    out: dict[str, list[float | None]] = {}
+    for g, n in counts.items():
+        vals = []
+        for q in probs:
+            h = (n - 1) * float(q)
+            lo, hi = math.floor(h), math.ceil(h)
+            vals.append(at[(g, lo)] + (h - lo) * (at[(g, hi)] - at[(g, lo)]))
+        out[g] = vals
+    return out

@@ -253,3 +253,22 @@ from literacy_targets where ano = (select max(ano) from literacy_targets)
 """
 
 REFRESH_2024_SQL = f"select * from ({FEATURE_PANEL_SQL}) where ano = 2024"
+
+
+def history_coverage_check(spark: SparkSession, data_dir: str, minimum: float = 0.90) -> DataFrame:
+    """Share of 2024 present pupils whose municipality has a 2023 outcome; fails at or
+    below ``minimum`` after reporting the counts."""
+    from riskpanel.operators.decide import coverage_check
+    cohort = _present(read_table(spark, data_dir, "pupil_results"), (2024,))
+    history = dims.previous_outcome(read_table(spark, data_dir, "outcome_history"), 2023)
+    enriched = cohort.join(F.broadcast(history.select("id_municipio", "taxa_municipal_2023")), "id_municipio", "left")
+    return coverage_check(enriched, "taxa_municipal_2023", minimum)
+
+
+HISTORY_COVERAGE_SQL = f"""
+with c as (select p.id_aluno, h.taxa_municipal_2023 from ({PRESENT_PUPILS_SQL}) p
+           left join ({OUTCOME_HISTORY_2023_SQL}) h using (id_municipio) where p.ano = 2024)
+select count(*)::bigint as n_pupils, count(taxa_municipal_2023)::bigint as n_enriched,
+  count(taxa_municipal_2023) / count(*) as coverage, count(taxa_municipal_2023) / count(*) > 0.90 as passed
+from c
+"""
