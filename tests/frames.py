@@ -15,6 +15,8 @@ def _norm(v):
             v = v.item()
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if v is pd.NaT:
