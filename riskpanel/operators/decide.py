@@ -172,3 +172,33 @@ def coverage_check(units: DataFrame, column: str, minimum: float = 0.90) -> Data
     if not row["passed"]:
         raise CoverageError(f"coverage of {column} is {row['coverage']}, not above {minimum}")
     return report
+
+
+def decision_reports(predictions: DataFrame, names: DataFrame, targets: DataFrame, shapes: DataFrame,
+                     out_dir: str, min_support: int = 100) -> DataFrame:
+    """All decision outputs from unit predictions, each written as a CSV report.
+
+    The group table is computed once and written, then every report reads it. Returns a
+    one-row summary of what was written.
+    """
+    from riskpanel.operators.ordered import rank_correlation
+    spark = predictions.sparkSession
+    risk_path = f"{out_dir}/group_risk"
+    group_risk(fill_weights(predictions)).write.mode("overwrite").parquet(risk_path)
+    risk = spark.read.parquet(risk_path)
+    ranking = risk_ranking(risk, names, min_support)
+    write_csv_report(ranking, f"{out_dir}/risk_ranking", "rank")
+    validation = rank_correlation(ranking, "risco_previsto", "taxa_real_2024").select("n_pairs", "rho")
+    write_csv_report(validation, f"{out_dir}/ranking_validation")
+    write_csv_report(risk_on_shapes(shapes, risk).drop("geometry"), f"{out_dir}/map_indicator", GROUP)
+    gaps = target_gaps(risk, target_means(targets), names)
+    alerts = gap_alerts(gaps, min_support)
+    write_csv_report(alerts, f"{out_dir}/target_alerts", F.col("gap_previsto_meta_2025"), F.col(GROUP))
+    write_csv_report(alerts_by_state(alerts), f"{out_dir}/alerts_by_state", F.col("n_alerts").desc(), "sigla_uf")
+    overall = alerts_overall(gaps, min_support)
+    write_csv_report(overall, f"{out_dir}/alerts_overall")
+    v = validation.first()
+    o = overall.first()
+    return spark.createDataFrame(
+        [(out_dir, ranking.count(), v["rho"], o["n_eligible"], o["n_alerted"])],
+        "out_dir string, ranked_groups bigint, ranking_rho double, eligible_groups bigint, alerted_groups bigint")
