@@ -147,7 +147,8 @@ def cross_validate(rows: DataFrame, folds: DataFrame, candidates: dict[str, Call
                    group: str = "id_municipio", parallelism: int = 4) -> DataFrame:
     """Fit each candidate on k-1 folds and score the held-out fold; (model, fold, auc).
 
-    Every candidate uses the same fold table. Fits are submitted from a small thread
+    Every candidate uses the same fold table. A candidate is a factory of estimators
+    (given the training row count) or a (factory, feature spec) pair. Fits are submitted from a small thread
     pool so that several MLlib jobs share the cluster (as ``CrossValidator`` does with
     ``parallelism``); the held-out predictions of all fits are then stacked and measured
     in one grouped query.
@@ -161,11 +162,15 @@ def cross_validate(rows: DataFrame, folds: DataFrame, candidates: dict[str, Call
         name, f = task
         train = with_fold.where(F.col("fold") != f)
         test = with_fold.where(F.col("fold") == f)
-        estimator = candidates[name](train.count())
+        make = candidates[name]
+        own_spec = spec
+        if isinstance(make, tuple):
+            make, own_spec = make
+        estimator = make(train.count())
         if estimator is None:
             pred = test.select("label", F.lit(1.0 if majority_class(train, spec.label) else 0.0).alias("prob"))
         else:
-            model = fit(estimator, train, spec, scale=name in scale_for)
+            model = fit(estimator, train, own_spec, scale=name in scale_for)
             pred = score(model, test, ["label"], "prob")
         return pred.withColumn("model", F.lit(name)).withColumn("fold", F.lit(f))
 

@@ -36,6 +36,8 @@ SEARCH_SPACE = {
     "column_share": [0.7, 0.85, 1.0],
 }
 HISTORY_FEATURES = ["taxa_municipal_2023", "media_portugues_2023"]
+# Fixed boosted-tree settings of the history ablation (31 leaves stands as depth 5).
+HISTORY_BOOSTED = dict(rounds=400, learning_rate=0.05, max_depth=5, min_rows=20)
 
 
 def materialized_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,12 +283,13 @@ def history_ablation(spark: SparkSession, data_dir: str, budget: int = 600_000)
     cohort = cohort.join(F.broadcast(history), "id_municipio", "left")
     coverage_check(cohort, "taxa_municipal_2023").collect()
     folds = M.group_kfold(cohort)
-    settings = dict(rounds=400, learning_rate=0.05, max_depth=5, min_rows=20)
+    settings = HISTORY_BOOSTED
     with_history = SPEC.with_extra_numeric(*HISTORY_FEATURES)
-    base = M.cross_validate(cohort, folds, {"base": lambda n: M.boosted_trees(**settings)}, SPEC)
-    extra = M.cross_validate(cohort, folds, {"history": lambda n: M.boosted_trees(**settings)}, with_history)
-    per_fold = (base.select("fold", F.col("auc").alias("auc_base"))
-                .join(extra.select("fold", F.col("auc").alias("auc_with_history")), "fold")
+    make = (lambda n: M.boosted_trees(**settings))
+    aucs = M.cross_validate(cohort, folds, {"base": (make, SPEC), "history": (make, with_history)}, SPEC,
+                            parallelism=6)
+    per_fold = (aucs.where(F.col("model") == "base").select("fold", F.col("auc").alias("auc_base"))
+                .join(aucs.where(F.col("model") == "history").select("fold", F.col("auc").alias("auc_with_history")), "fold")
                 .withColumn("gain", F.col("auc_with_history") - F.col("auc_base")))
     mean = per_fold.agg(F.lit(None).cast("int").alias("fold"), F.avg("auc_base").alias("auc_base"),
                         F.avg("auc_with_history").alias("auc_with_history"), F.avg("gain").alias("gain"))
