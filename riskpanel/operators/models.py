@@ -30,9 +30,11 @@ def labelled(panel: DataFrame, year: int, spec: FeatureSpec = FeatureSpec()) ->
 
 
 def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition training data to about ``rows_per_partition`` rows per partition."""
+    """Repartition training data to about ``rows_per_partition`` rows per partition, and to
+    no fewer partitions than the cluster's default parallelism, so every core trains."""
     n = df.count()
-    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
+    floor = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(floor, math.ceil(n / rows_per_partition)))
 
 
 def logistic_regression(n_train: int, C: float = 1.0) -> LogisticRegression:

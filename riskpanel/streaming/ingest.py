@@ -13,6 +13,8 @@ to carry large deliveries rather than a trickle of small files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -63,6 +65,10 @@ def start_ingest(spark: SparkSession, source: str, table_dir: str, quarantine_di
     reader = spark.readStream.schema(SCHEMAS["pupil_results"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(source):
+        # a table stored as one file: watch its folder for files of that name
+        reader = reader.option("pathGlobFilter", os.path.basename(source))
+        source = os.path.dirname(source)
     stream = reader.parquet(source)
     return (stream.writeStream.foreachBatch(merge_batch(table_dir, quarantine_dir))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
