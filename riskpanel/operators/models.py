@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.operators.evaluate import metric_columns, prepare, score_table
 from riskpanel.operators.features import model_pipeline
+from riskpanel.operators.joins import checked_dimension
 from riskpanel.spec import FeatureSpec
 
 ROWS_PER_PARTITION = 200_000
@@ -127,7 +128,7 @@ def whole_group_sample(units: DataFrame, budget: int, group: str = "id_municipio
     before = F.coalesce(F.sum("n_rows").over(Window.orderBy(order, F.col(group))
                                              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     kept = sizes.withColumn("_before", before).where(F.col("_before") < budget).select(group)
-    return units.join(F.broadcast(kept), group, "left_semi")
+    return units.join(checked_dimension(kept, [group], "sampled groups"), group, "left_semi")
 
 
 def exact_sample(units: DataFrame, n: int, key: str = "id_aluno", seed: int = 42) -> DataFrame:
@@ -157,7 +158,7 @@ def cross_validate(rows: DataFrame, folds: DataFrame, candidates: dict[str, Call
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    with_fold = rows.join(F.broadcast(folds.select(group, "fold")), group, "inner")
+    with_fold = rows.join(checked_dimension(folds.select(group, "fold"), [group], "folds"), group, "inner")
     with_fold = sized(with_fold).persist()
 
     def one(task):

@@ -17,6 +17,7 @@ from riskpanel.functions.codes import region_of, state_of
 from riskpanel.operators import dimensions as dims
 from riskpanel.operators.joins import left_enrich
 from riskpanel.operators.pupils import present_pupils
+from riskpanel.session import ensure_checkpoint_dir
 from riskpanel.spec import NUMERIC, PANEL_COLUMNS
 
 PANEL_YEARS = (2023, 2024)
@@ -33,9 +34,18 @@ def decode_hierarchy(units: DataFrame) -> DataFrame:
 
 
 def assemble_panel(tables: Mapping[str, DataFrame], years: Sequence[int] = PANEL_YEARS,
-                   atlas_snapshot: int = ATLAS_SNAPSHOT) -> DataFrame:
-    """Build the panel from the six raw inputs (lazy, apart from small dimension checks)."""
+                   atlas_snapshot: int = ATLAS_SNAPSHOT, cut_lineage: bool = True) -> DataFrame:
+    """Build the panel from the six raw inputs.
+
+    The present units feed both the school sizes and the panel rows. With
+    ``cut_lineage`` they are resolved once and checkpointed to the shared checkpoint
+    folder, so the unit table is scanned and shuffled once (not once per branch) and a
+    lost executor re-reads the checkpoint instead of recomputing the deduplication.
+    """
     units = present_pupils(tables["pupil_results"], tuple(years))
+    if cut_lineage:
+        ensure_checkpoint_dir(units.sparkSession)
+        units = units.checkpoint(eager=True)
     sizes = dims.subgroup_sizes(units)
     census = dims.census_shares(tables["school_census"])
     population = tables["municipal_population"].select("ano", "id_municipio", "populacao")

@@ -21,11 +21,11 @@ LEAKING_SCORE = "proficiencia"
 def current_records(records: DataFrame, unit: str = UNIT, loaded_at: str = LOADED_AT) -> DataFrame:
     """Keep, per unit, the row with the latest load time (exact repeats count once).
 
-    Rows of one unit that share a load time are copies, so which copy survives does
-    not matter; the order is completed on every column anyway so reruns agree.
+    Rows of one unit that share a load time are copies, so which copy survives does not
+    matter. Ordering on the load time alone keeps column pruning intact: columns no
+    later step reads are never scanned.
     """
-    tiebreak = [F.col(c).asc_nulls_last() for c in records.columns if c not in (unit, loaded_at)]
-    order = Window.partitionBy(unit).orderBy(F.col(loaded_at).desc_nulls_last(), *tiebreak)
+    order = Window.partitionBy(unit).orderBy(F.col(loaded_at).desc_nulls_last())
     return (records.withColumn("_pos", F.row_number().over(order))
             .where(F.col("_pos") == 1).drop("_pos"))
 

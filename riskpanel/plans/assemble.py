@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskpanel.functions.codes import display_label
 from riskpanel.operators import dimensions as dims
 from riskpanel.operators import panel as panel_ops
+from riskpanel.operators.joins import left_enrich
 from riskpanel.operators.pupils import present_pupils as _present
 from riskpanel.session import run_folder
 from riskpanel.sources.tables import read_table, read_tables
@@ -261,7 +262,8 @@ def history_coverage_check(spark: SparkSession, data_dir: str, minimum: float =
     from riskpanel.operators.decide import coverage_check
     cohort = _present(read_table(spark, data_dir, "pupil_results"), (2024,))
     history = dims.previous_outcome(read_table(spark, data_dir, "outcome_history"), 2023)
-    enriched = cohort.join(F.broadcast(history.select("id_municipio", "taxa_municipal_2023")), "id_municipio", "left")
+    enriched = left_enrich(cohort, history.select("id_municipio", "taxa_municipal_2023"), ["id_municipio"],
+                           "previous outcome")
     return coverage_check(enriched, "taxa_municipal_2023", minimum)
 
 

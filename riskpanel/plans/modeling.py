@@ -15,6 +15,7 @@ from riskpanel.operators import features as feat
 from riskpanel.operators import models as M
 from riskpanel.operators.pupils import present_pupils as _present
 from riskpanel.operators.dimensions import previous_outcome
+from riskpanel.operators.joins import left_enrich
 from riskpanel.operators.panel import read_panel, write_panel
 from riskpanel.plans.assemble import FEATURE_PANEL_SQL as FEATURE_PANEL_SQL_REF
 from riskpanel.plans.assemble import feature_panel
@@ -280,7 +281,7 @@ def history_ablation(spark: SparkSession, data_dir: str, budget: int = 600_000)
     cohort = M.labelled(panel, TEST_YEAR)
     cohort = M.whole_group_sample(cohort, budget)
     history = previous_outcome(read_table(spark, data_dir, "outcome_history"), 2023).drop("rede")
-    cohort = cohort.join(F.broadcast(history), "id_municipio", "left")
+    cohort = left_enrich(cohort, history, ["id_municipio"], "previous outcome")
     coverage_check(cohort, "taxa_municipal_2023").collect()
     folds = M.group_kfold(cohort)
     settings = HISTORY_BOOSTED

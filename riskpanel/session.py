@@ -60,6 +60,14 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared work folder."""
+    folder = work_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+    return folder
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, never-used output folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
