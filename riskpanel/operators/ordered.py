@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.operators.joins import checked_dimension
+from riskpanel.session import ensure_checkpoint_dir
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -41,6 +42,10 @@ def cumulative_by_value(df: DataFrame, value: str, sums: Sequence[str], by: Sequ
     distinct = (df.where(F.col(value).isNotNull())
                 .groupBy(*by, value).agg(*[F.sum(s).alias(s) for s in sums])
                 .withColumn(key, F.col(value).cast("double") * F.lit(sign)))
+    # The distinct values feed the bucket edges, the bucket offsets and the running
+    # window: resolve them once and read the checkpoint three times.
+    ensure_checkpoint_dir(df.sparkSession)
+    distinct = distinct.checkpoint(eager=True)
     n_buckets = _bucket_count(df, buckets)
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
