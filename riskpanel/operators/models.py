@@ -41,13 +41,15 @@ def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFr
 def logistic_regression(n_train: int, C: float = 1.0) -> LogisticRegression:
     """L2 logistic model with penalty strength C: regParam = 1 / (C * n), intercept free."""
     return LogisticRegression(regParam=1.0 / (C * max(n_train, 1)), elasticNetParam=0.0,
-                              standardization=False, maxIter=1000, tol=1e-9)
+                              standardization=False, maxIter=1000, tol=1e-6)
 
 
 def random_forest(seed: int = 42, num_trees: int = 200, max_depth: int = 16, min_rows: int = 20,
                   row_share: float = 0.5) -> RandomForestClassifier:
+    # Deep trees: cache each row's node id and split more nodes per pass over the data.
     return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=min_rows,
-                                  subsamplingRate=row_share, featureSubsetStrategy="sqrt", seed=seed)
+                                  subsamplingRate=row_share, featureSubsetStrategy="sqrt", seed=seed,
+                                  cacheNodeIds=True, maxMemoryInMB=2048, checkpointInterval=10)
 
 
 def boosted_trees(seed: int = 42, rounds: int = 400, learning_rate: float = 0.08, max_depth: int = 6,

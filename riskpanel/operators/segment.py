@@ -8,6 +8,7 @@ no pair of points is ever emitted as a row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,20 +29,26 @@ def standardized_points(profiles: DataFrame, columns: Sequence[str], key: str =
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(scaled).select(key, "features")
 
 
-def best_kmeans(points: DataFrame, k: int, seed: int = 42, starts: int = 10):
+def best_kmeans(points: DataFrame, k: int, seed: int = 42, starts: int = 10, parallelism: int = 4,
+                rows_per_partition: int = 100_000):
     """Lowest within-cluster sum of squares over ``starts`` seeded runs (seeds seed..seed+starts-1).
 
-    Each run iterates until no centre moves (tolerance 0), so the partition is a
-    k-means fixed point.
+    Each run iterates until no centre moves (tolerance 0), so the partition is a k-means
+    fixed point. The runs are independent MLlib jobs submitted from a small thread pool;
+    the earliest start wins a tie in cost.
     """
-    points = points.persist()
-    best = None
-    for i in range(starts):
+    from concurrent.futures import ThreadPoolExecutor
+
+    n = points.count()
+    points = points.repartition(max(1, math.ceil(n / rows_per_partition))).persist()
+
+    def run(i):
         model = KMeans(k=k, seed=seed + i, maxIter=1000, tol=0.0, initMode="k-means||").fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1]
+        return model.summary.trainingCost, i, model
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fits = list(pool.map(run, range(starts)))
+    return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
 def assign(model, points: DataFrame, key: str = "id_municipio") -> DataFrame:
