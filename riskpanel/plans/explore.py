@@ -260,3 +260,40 @@ select id_municipio, {", ".join(f"min({c}) as {c}" for c in PROFILE_ATTRIBUTES)}
   avg(alfabetizado::double) as taxa_2024, min(regiao) as regiao
 from ({FEATURE_PANEL_SQL}) where ano = 2024 group by id_municipio
 """
+
+
+# Enrichments of the panel and the column that shows whether each one matched.
+ENRICHMENT_MARKERS = [
+    ("school_size", "alunos_avaliados_escola"),
+    ("census_shares", "n_escolas_anos_iniciais"),
+    ("population", "populacao"),
+    ("lagged_gdp_per_capita", "pib_per_capita_ano_anterior"),
+    ("atlas_2010", "idhm"),
+    ("prior_edition_index", "ideb_ai_publica_anterior"),
+    ("region", "regiao"),
+    ("state", "sigla_uf"),
+]
+
+
+def panel_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and enrichment: panel rows, rows left unmatched (NULL marker) and the miss rate.
+
+    One pass over the panel: every enrichment is a conditional count in the same aggregation.
+    """
+    panel = feature_panel(spark, data_dir)
+    agg = panel.groupBy("ano").agg(F.count(F.lit(1)).alias("n_rows"),
+                                   *[F.count_if(F.col(c).isNull()).alias(f"miss_{name}")
+                                     for name, c in ENRICHMENT_MARKERS])
+    pairs = ", ".join(f"'{name}', miss_{name}" for name, _ in ENRICHMENT_MARKERS)
+    long = agg.selectExpr("ano", "n_rows", f"stack({len(ENRICHMENT_MARKERS)}, {pairs}) as (enrichment, n_missing)")
+    return long.select("ano", "enrichment", "n_rows", "n_missing",
+                       (F.col("n_missing") / F.col("n_rows")).alias("miss_rate"))
+
+
+PANEL_JOIN_COVERAGE_SQL = f"""
+with p as ({FEATURE_PANEL_SQL}),
+l as ({" union all ".join(f"select ano, '{name}' as enrichment, {c} is null as miss from p" for name, c in ENRICHMENT_MARKERS)})
+select ano, enrichment, count(*) as n_rows, count(*) filter (where miss) as n_missing,
+  (count(*) filter (where miss)) / count(*) as miss_rate
+from l group by ano, enrichment
+"""

@@ -164,7 +164,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None)
                                          keep=("id_aluno",))
     target = path or run_folder(spark, "model")
     model.write().overwrite().save(target)
-    reloaded = PipelineModel.load(target)
+    fresh = spark.newSession()
+    reloaded = PipelineModel.read().session(fresh).load(target)
     after = M.score(reloaded, test, ["id_aluno"], "prob_after")
     return before.withColumnRenamed("prob_alfabetizado", "prob_before").join(after, "id_aluno")
 
@@ -190,7 +191,8 @@ def _cv_rows(spark, data_dir, budget=400_000):
 def compare_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of held-out AUC of four candidates on the same grouped folds."""
     _, rows, folds = _cv_rows(spark, data_dir)
-    fold_auc = M.cross_validate(rows, folds, candidate_models(), SPEC, scale_for=["logistic_regression"])
+    fold_auc = M.cross_validate(rows, folds, candidate_models(), SPEC, scale_for=["logistic_regression"],
+                                parallelism=6)
     return M.summarize_folds(fold_auc)
 
 
@@ -212,7 +214,8 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_settings: int = 12)
     _, rows, folds = _cv_rows(spark, data_dir)
     settings = draw_settings(n_settings)
     candidates = {str(i): (lambda n, s=s: M.boosted_trees(**s)) for i, s in enumerate(settings)}
-    summary = {r.model: r.auc_mean for r in M.summarize_folds(M.cross_validate(rows, folds, candidates, SPEC)).collect()}
+    fold_auc = M.cross_validate(rows, folds, candidates, SPEC, parallelism=6)
+    summary = {r.model: r.auc_mean for r in M.summarize_folds(fold_auc).collect()}
     best = max(range(len(settings)), key=lambda i: (summary.get(str(i)) or float("-inf"), -i))
     out = [(i, s["rounds"], float(s["learning_rate"]), s["max_depth"], s["min_rows"], float(s["row_share"]),
             float(s["column_share"]), summary.get(str(i)), i == best) for i, s in enumerate(settings)]
@@ -232,7 +235,8 @@ def train_score_temporal(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or run_folder(spark, "training")
     panel, rows, folds = _cv_rows(spark, data_dir)
     candidates = candidate_models()
-    cv = M.summarize_folds(M.cross_validate(rows, folds, candidates, SPEC, scale_for=["logistic_regression"]))
+    cv = M.summarize_folds(M.cross_validate(rows, folds, candidates, SPEC, scale_for=["logistic_regression"],
+                                            parallelism=6))
     cv.write.mode("overwrite").parquet(f"{out}/cv_auc")
     ranked = [r.model for r in spark.read.parquet(f"{out}/cv_auc").orderBy(F.col("auc_mean").desc_nulls_last(), "model").collect()]
     chosen = next(m for m in ranked if m != "majority_baseline")

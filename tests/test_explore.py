@@ -16,6 +16,7 @@ CASES = [
     ("gap_histogram", X.GAP_HISTOGRAM_SQL, ["bin"]),
     ("share_meeting_target", X.SHARE_MEETING_TARGET_SQL, ["n"]),
     ("municipal_profile_2024", X.MUNICIPAL_PROFILE_2024_SQL, ["id_municipio"]),
+    ("panel_join_coverage", X.PANEL_JOIN_COVERAGE_SQL, ["ano", "enrichment"]),
 ]
 
 
