@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.operators.models import held_out_auc
+from riskpanel.session import ship_package
 
 # ---------------------------------------------------------------- tree ensembles
 
@@ -211,6 +212,7 @@ def explain_vectors(vectors: DataFrame, ens: Ensemble, key: str = "vec") -> Data
     """(vec, contributions) for each distinct feature vector, computed in tasks with the
     ensemble broadcast (its size is the model's, independent of the data)."""
     spark = vectors.sparkSession
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(ens)
     cache: dict = {}
 

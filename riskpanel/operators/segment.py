@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.operators.features import MedianImputer, PopulationScaler
+from riskpanel.session import ship_package
 
 
 def standardized_points(profiles: DataFrame, columns: Sequence[str], key: str = "id_municipio") -> DataFrame:
@@ -70,6 +71,7 @@ def silhouette(assigned: DataFrame, sample_size: int = 3000, seed: int = 42,
     if len(local) < 2 or local["cluster"].nunique() < 2:
         return None
     spark = assigned.sparkSession
+    ship_package(spark)
     ref = spark.sparkContext.broadcast((np.stack(local["x"].to_numpy()), local["cluster"].to_numpy()))
 
     def score(batches):

@@ -71,3 +71,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, never-used output folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+SHIPPED_CONF = "riskpanel.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python tasks (as ``--py-files`` would).
+
+    Needed before ``mapInPandas`` jobs whose functions live in this package. The archive is
+    written once per session to a new folder under the work folder; when that folder is not
+    on a local file system, the package is expected to be shipped with ``--py-files``.
+    """
+    import shutil
+
+    if spark.conf.get(SHIPPED_CONF, "false") == "true":
+        return
+    folder = work_dir(spark)
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(local, f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "riskpanel"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="riskpanel")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(SHIPPED_CONF, "true")
