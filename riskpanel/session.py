@@ -44,20 +44,19 @@ def work_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set (a folder every executor can reach). Only a local
-    session without the setting gets a fresh private folder of its own, which is then
-    recorded in the session so later calls agree.
+    session without the setting gets a fresh private folder of its own, which the
+    SparkContext then keeps as its checkpoint folder so later calls agree.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; set it to a shared folder reachable by all executors")
-    folder = tempfile.mkdtemp(prefix="riskpanel-work-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
-    return folder
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; set it to a shared folder reachable by all executors")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskpanel-work-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

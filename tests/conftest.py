@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -25,10 +24,6 @@ def scale_dir(name: str) -> str:
 def spark():
     session = build_session("riskpanel-tests", master="local[*]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="riskpanel-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
