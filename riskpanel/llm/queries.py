@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskpanel.llm import source_mix, token_counts
+from riskpanel.llm import main_text, personal_data, source_mix, token_counts
 from riskpanel.llm.common import read
 
 
@@ -19,3 +20,17 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes."""
     return source_mix.words_taken(read(spark, data_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read(spark, data_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict spans, and the places of all spans."""
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.joined(F.col("strict")), 256).alias("base_sha256"),
+                        personal_data.joined(F.col("spans")).alias("spans"))

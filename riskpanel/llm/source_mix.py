@@ -10,9 +10,10 @@ has blocks starts again from its first block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.session import ensure_checkpoint_dir
@@ -21,7 +22,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
 GRID = 4096
 SLOTS_PER_CHUNK = 8192
-ROWS_PER_BUCKET = 20_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
@@ -81,6 +81,16 @@ def _slots(targets: DataFrame, max_repeats: float) -> DataFrame:
         "slot", "source_no", (F.col("turn") % F.col("blocks")).alias("block"))
 
 
+def _block_of(word: str) -> Column:
+    """The block that holds a word of the source, or the one after it."""
+    return F.expr(f"(({word}) * blocks + blocks - 1) div source_size")
+
+
+def _cut(block: str) -> Column:
+    """The first word of a block."""
+    return F.expr(f"(({block}) * source_size) div blocks")
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: Sequence[float] = (5, 2, 1), max_repeats: float = 3.0, schedule_blocks: int = 2**18,
         least_blocks: int = 1024, seed: int = 17) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +118,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         F.col("source_size"), F.greatest(F.lit(least_blocks), F.ceil(F.col("source_size") / per_block)))).checkpoint()
 
     # Places in the shuffled order: a running total inside hash buckets, so that no source is ordered whole.
-    buckets = sizes.count() // ROWS_PER_BUCKET + 1
+    # With sqrt(n) buckets neither the rows of a bucket nor the buckets of a source grow as fast as the corpus.
+    buckets = math.isqrt(sizes.count()) + 1
     hashed = sizes.withColumn("order", F.xxhash64("id", F.lit(seed))).withColumn("bucket", F.pmod("order", F.lit(buckets)))
     totals = hashed.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -123,14 +134,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     of_source = targets.withColumnRenamed("source", "of")
     placed = placed.join(of_source, F.col("source").eqNullSafe(F.col("of"))).drop("of", "total").checkpoint()
 
-    block_of = lambda word: F.expr(f"(({word}) * blocks + blocks - 1) div source_size")
-    cut = lambda block: F.expr(f"(({block}) * source_size) div blocks")
     runs = placed.where("size > 0").select(
-        "*", F.explode(F.sequence(F.greatest(block_of("start") - 1, F.lit(0)), block_of("start + size - 1"))).alias("block"))
+        "*", F.explode(F.sequence(F.greatest(_block_of("start") - 1, F.lit(0)), _block_of("start + size - 1"))).alias("block"))
     runs = runs.select(
         "source_no", "bucket", "place", "block", "start",
-        F.greatest("start", cut("block")).alias("from"),
-        F.least(F.col("start") + F.col("size"), cut("block + 1")).alias("to")).where("from < to")
+        F.greatest("start", _cut("block")).alias("from"),
+        F.least(F.col("start") + F.col("size"), _cut("block + 1")).alias("to")).where("from < to")
     pieces = _slots(targets, max_repeats).join(runs, ["source_no", "block"]).select(
         "slot", "source_no", "bucket", "place", (F.col("from") - F.col("start")).alias("first_word"),
         (F.col("to") - F.col("from")).alias("n_words"))
