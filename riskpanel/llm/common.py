@@ -38,3 +38,16 @@ def slices(offsets: np.ndarray, max_bytes: int) -> list[tuple[int, int]]:
         end = int(np.searchsorted(offsets, offsets[cuts[-1]] + max_bytes, side="right")) - 1
         cuts.append(max(end, cuts[-1] + 1))
     return list(zip(cuts, cuts[1:]))
+
+
+def bounded_sample(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str,
+                   max_rows: int) -> DataFrame:
+    """(id, text, label) of at most ``max_rows`` labelled rows, chosen by the hash of their id.
+
+    The ids are chosen from the label table first, so that only they are sent to the texts.
+    """
+    chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("chosen_id"), F.col(label_col).cast("double").alias("label"))
+    chosen = chosen.orderBy(F.xxhash64("chosen_id"), "chosen_id", "label").limit(max_rows)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("id") == F.col("chosen_id")).select("id", "text", "label")

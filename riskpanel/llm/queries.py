@@ -7,8 +7,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.llm import main_text, personal_data, source_mix, token_counts
-from riskpanel.llm.common import read
+from riskpanel.llm import main_text, personal_data, quality_votes, source_mix, token_counts, toxicity
+from riskpanel.llm.common import held_out, read
+
+
+CUT = 0.3
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by its nearest labelled texts; a fifth of the labels is kept for evaluation."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    aside = held_out("doc_id", 5, 0)
+    model = quality_votes.fit(docs, labels.where(~aside), "quality")
+    return quality_votes.score_quality(docs, model).select(
+        "doc_id", aside.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is kept for evaluation."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    aside = held_out("doc_id", 4, 2)
+    model = toxicity.fit(docs, labels.where(~aside), "toxic")
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", aside.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
