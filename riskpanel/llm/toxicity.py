@@ -140,13 +140,16 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
                 for _, code in grams(data[start:end]):
                     has[code] = True
                 counts[int(label > 0.5)] += has
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
+        code = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(code), *map(pa.array, counts[:, code])], names=["code", "other", "toxic"])
 
     totals = dict(sample.groupBy((F.col("label") > 0.5).cast("int")).count().collect())
     if not totals:
         raise ValueError("no labelled text to learn from")
-    parts = sample.select("text", "label").mapInArrow(count, "counts binary").collect()
-    seen = sum(np.frombuffer(p["counts"], np.int32).reshape(2, -1).astype(np.int64) for p in parts)
+    parts = sample.select("text", "label").mapInArrow(count, "code int, other int, toxic int")
+    grams_seen = parts.groupBy("code").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow()
+    seen = np.zeros((2, 1 << BITS), np.int64)
+    seen[:, grams_seen["code"].to_numpy()] = grams_seen["other"].to_numpy(), grams_seen["toxic"].to_numpy()
     n = [totals.get(of, 0) + 2.0 for of in (0, 1)]
     share = [(seen[of] + 1) / n[of] for of in (0, 1)]
     pooled = (seen.sum(axis=0) + 2) / sum(n)
