@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.llm import main_text, personal_data, quality_votes, source_mix, token_counts, toxicity
+from riskpanel.llm import (
+    decontaminate, main_text, nearest_vectors, personal_data, quality_votes, source_mix, token_counts, toxicity)
 from riskpanel.llm.common import held_out, read
 
 
@@ -23,6 +24,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", aside.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the longest passage for each pair."""
+    return decontaminate.find_overlaps(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels is kept for evaluation."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
