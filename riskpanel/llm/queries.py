@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.llm import (
-    decontaminate, main_text, nearest_vectors, personal_data, quality_votes, source_mix, token_counts, toxicity)
+    decontaminate, main_text, near_duplicates, nearest_vectors, personal_data, quality_votes, source_mix, token_counts, toxicity)
 from riskpanel.llm.common import held_out, read
 
 
@@ -24,6 +24,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", aside.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of equal texts, number of similar other texts, and linked group of every document."""
+    return near_duplicates.similar_texts(read(spark, data_dir, "documents"))
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the longest passage for each pair."""
     return decontaminate.find_overlaps(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
