@@ -32,6 +32,7 @@ DEPTH = 7
 HASHES = TREES * DEPTH
 SLICE_SHINGLES = 30_000
 PART_ROWS = 2_000
+BATCH_ROWS = 1_000
 BROADCAST_ROWS = 2_000_000
 COLUMNS = 4_096
 
@@ -97,9 +98,16 @@ def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few texts, since every word of a batch takes several numbers of memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def _signed(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             run_, offsets = shingles(batch.column(2))
             signature = [s.tobytes() if n else None for s, n in zip(signatures(run_, offsets), np.diff(offsets))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(signature, pa.binary())],
@@ -188,7 +196,7 @@ def _links(similarity: float):
 
 def _sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             found, offsets = shingles(batch.column(1))
             sets = [np.unique(found[a:b]).tobytes() for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["key", "shingles"])
