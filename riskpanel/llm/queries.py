@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.llm import (
-    decontaminate, main_text, near_duplicates, nearest_vectors, personal_data, quality_votes, source_mix, token_counts, toxicity)
+    decontaminate, main_text, near_duplicates, nearest_vectors, personal_data, quality_votes, repeated_passages, source_mix,
+    token_counts, toxicity)
 from riskpanel.llm.common import held_out, read
 
 
@@ -72,3 +73,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.joined(F.col("strict")), 256).alias("base_sha256"),
                         personal_data.joined(F.col("spans")).alias("spans"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeated strings of 400 bytes takes from every document."""
+    return repeated_passages.remove_repeats(read(spark, data_dir, "documents"), keep_text=False)
