@@ -27,7 +27,8 @@ LENGTH = 400
 ANCHOR = 100
 STARTS = LENGTH - ANCHOR + 1
 SLICE_BYTES = 1_000_000
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 1_000_000
+SHARD_ROWS = 1_000
 FILTER_WORDS = 2**19
 BROADCAST_ROWS = 2_000_000
 
@@ -173,7 +174,7 @@ def _compare_shard(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = part[["anchor", "own"]].assign(spans=[s.tolist() for s in spans])
         return part[part["spans"].map(len) > 0]
 
-    for batch in rows:
+    for batch in (part.iloc[at:at + SHARD_ROWS] for part in rows for at in range(0, len(part), SHARD_ROWS)):
         waiting.append(batch)
         size += batch["part"].map(len).sum()
         if size >= SHARD_BYTES:
