@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from riskpanel.session import ship_package
 
@@ -161,12 +163,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def _against(rows: DataFrame, items, schema: str, agreement: float, least_words: int) -> DataFrame:
+    item_type = to_arrow_type(StructType.fromDDL(schema)["item"].dataType)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best = overlaps(*word_codes(batch.column(1)), items.value, agreement, least_words)
             pairs = sorted(best)
             columns = [batch.column(0).take(pa.array([t for t, _ in pairs], pa.int64())),
-                       pa.array([items.value.ids[i] for _, i in pairs])]
+                       pa.array([items.value.ids[i] for _, i in pairs], item_type)]
             values = np.array([best[p] for p in pairs], np.int64).reshape(-1, 4)
             if pairs:
                 yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, values.T)],
