@@ -3,8 +3,8 @@
 A seed is a fixed mask over a window of words: only the words at its marked positions are
 hashed, so a passage still matches when words at the other positions were replaced. Seeds
 of the texts are looked up among the seeds of the benchmark, and every hit is verified:
-text and item are laid side by side at the hit, and the longest stretch in which enough
-words agree counts as overlap.
+text and item are laid side by side at the hit, and the stretch with the most agreeing words
+beyond the wanted share counts as overlap.
 """
 
 from __future__ import annotations

@@ -107,7 +107,7 @@ def test_components(spark):
 
 def test_benchmark_overlap_survives_substitutions(spark):
     changed = ITEM.split()
-    changed[4], changed[19] = "other", "words"
+    changed[9], changed[19] = "other", "words"
     docs = documents(spark, TEXTS + [(20, words(7, 11) + " " + " ".join(changed))])
     items = spark.createDataFrame([(1, ITEM), (2, None), (3, "too short"), (4, words(25, 77))], "item_id int, text string")
     got = {r.doc_id: r for r in decontaminate.find_overlaps(docs, items).collect()}
