@@ -1,9 +1,9 @@
 """Segmentation of group profiles: k-means with seeded restarts, silhouette, ordering.
 
 The input is one row per group (bounded by the number of groups). Clustering is MLlib
-k-means run to a fixed point. The silhouette uses a seeded sample of bounded size: the
-sample is broadcast once and each task measures its points against it with NumPy, so
-no pair of points is ever emitted as a row.
+k-means run to a fixed point. The silhouette is averaged over a seeded sample of bounded
+size: the sample is broadcast once, each task adds up the distances of its points to it
+with NumPy, and no pair of points is ever emitted as a row.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def standardized_points(profiles: DataFrame, columns: Sequence[str], key: str =
 
 
 def best_kmeans(points: DataFrame, k: int, seed: int = 42, starts: int = 10, parallelism: int = 4,
-                rows_per_partition: int = 100_000):
+                rows_per_partition: int = 100_000, key: str = "id_municipio"):
     """Lowest within-cluster sum of squares over ``starts`` seeded runs (seeds seed..seed+starts-1).
 
     Each run iterates until no centre moves (tolerance 0), so the partition is a k-means
@@ -41,7 +41,8 @@ def best_kmeans(points: DataFrame, k: int, seed: int = 42, starts: int = 10, par
     from concurrent.futures import ThreadPoolExecutor
 
     n = points.count()
-    points = points.repartition(max(1, math.ceil(n / rows_per_partition))).persist()
+    # Starts are drawn per partition in row order, so both must depend on the rows alone.
+    points = points.repartition(max(1, math.ceil(n / rows_per_partition)), key).sortWithinPartitions(key).persist()
 
     def run(i):
         model = KMeans(k=k, seed=seed + i, maxIter=1000, tol=0.0, initMode="k-means||").fit(points)
@@ -58,51 +59,47 @@ def assign(model, points: DataFrame, key: str = "id_municipio") -> DataFrame:
 
 def silhouette(assigned: DataFrame, sample_size: int = 3000, seed: int = 42,
                key: str = "id_municipio") -> float | None:
-    """Mean Euclidean silhouette over a seeded sample (all points if fewer).
+    """Mean Euclidean silhouette of a seeded sample of points (all points if fewer).
 
-    a = mean distance to the other sampled points of the own cluster, b = lowest mean
-    distance to another cluster's sampled points; a point alone in its cluster scores 0.
+    a = mean distance to all other points of the own cluster, b = lowest mean distance to
+    all points of another cluster; a point alone in its cluster scores 0.
     """
     from pyspark.ml.functions import vector_to_array
-    order = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    sample = (assigned.withColumn("_o", order).orderBy("_o", key).limit(sample_size)
-              .select("cluster", vector_to_array("features").alias("x")))
-    local = sample.toPandas()
-    if len(local) < 2 or local["cluster"].nunique() < 2:
+    points = assigned.select(key, "cluster", vector_to_array("features").alias("x"))
+    sizes = {r["cluster"]: r["count"] for r in points.groupBy("cluster").count().collect()}
+    if len(sizes) < 2:
         return None
+    order = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    sample = points.withColumn("_o", order).orderBy("_o", key).limit(sample_size).toPandas()
     spark = assigned.sparkSession
     ship_package(spark)
-    ref = spark.sparkContext.broadcast((np.stack(local["x"].to_numpy()), local["cluster"].to_numpy()))
+    clusters = np.array(sorted(sizes))
+    ref = spark.sparkContext.broadcast(np.stack(sample["x"].to_numpy()))
 
-    def score(batches):
-        pts, labels = ref.value
-        clusters = np.unique(labels)
-        onehot = (labels[:, None] == clusters[None, :]).astype(float)
-        sizes = onehot.sum(0)
+    def distance_sums(batches):
+        sampled = ref.value
+        sums = np.zeros((len(sampled), len(clusters)))
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["x"].to_numpy())
             own = np.searchsorted(clusters, pdf["cluster"].to_numpy())
-            out = np.zeros(len(pdf))
-            for start in range(0, len(x), 64):
-                chunk = x[start:start + 64]
-                d = np.sqrt(((chunk[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
-                sums = d @ onehot
-                for j in range(len(chunk)):
-                    c = own[start + j]
-                    if sizes[c] <= 1:
-                        continue
-                    a = sums[j, c] / (sizes[c] - 1)
-                    others = [sums[j, o] / sizes[o] for o in range(len(clusters)) if o != c]
-                    b = min(others)
-                    out[start + j] = (b - a) / max(a, b) if max(a, b) > 0 else 0.0
-            yield pd.DataFrame({"s": out})
-
-    values = sample.mapInPandas(score, "s double")
-    result = values.agg(F.avg("s")).first()[0]
+            for start in range(0, len(pdf), 64):
+                x = np.stack(pdf["x"].iloc[start:start + 64].to_numpy())
+                distance = np.sqrt(((sampled[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+                sums += distance @ np.eye(len(clusters))[own[start:start + 64]]
+        yield pd.DataFrame({"i": np.arange(len(sampled)), "sums": list(sums)})
+
+    parts = points.select("cluster", "x").mapInPandas(distance_sums, "i int, sums array<double>")
+    total = parts.groupBy("i").agg(*[F.sum(F.col("sums")[c]).alias(str(c)) for c in range(len(clusters))]).toPandas()
     ref.unpersist()
-    return result
+    sums = total.sort_values("i").drop(columns="i").to_numpy()
+    n = np.array([sizes[c] for c in clusters])
+    rows, own = np.arange(len(sums)), np.searchsorted(clusters, sample["cluster"].to_numpy())
+    a = sums[rows, own] / np.maximum(n[own] - 1, 1)
+    means = sums / n
+    means[rows, own] = np.inf
+    b = means.min(axis=1)
+    largest = np.maximum(a, b)
+    scores = np.where((n[own] > 1) & (largest > 0), (b - a) / np.where(largest > 0, largest, 1), 0.0)
+    return float(scores.mean())
 
 
 def order_clusters(assigned: DataFrame, profiles: DataFrame, outcome: str, key: str = "id_municipio") -> DataFrame:

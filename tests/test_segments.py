@@ -1,3 +1,4 @@
+import hashlib
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -48,3 +49,22 @@ def test_silhouette_lone_point_scores_zero(spark):
                                 ("c", 1, Vectors.dense([10.0]))], schema)
     # a: a=1, b=10 -> 0.9; b: a=1, b=9 -> 8/9; c alone -> 0
     assert S.silhouette(df) == pytest.approx((0.9 + 8 / 9 + 0) / 3)
+
+
+def test_silhouette_measures_a_sample_against_all_points(spark):
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(c, 1.5, (20, 2)) for c in (0, 3, 6)])
+    own = np.repeat([0, 1, 2], 20)
+    df = spark.createDataFrame([(f"{i:02}", int(c), Vectors.dense(v)) for i, (c, v) in enumerate(zip(own, x))],
+                               ["id_municipio", "cluster", "features"])
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    scores = []
+    for i, c in enumerate(own):
+        a = distance[i, own == c].sum() / 19
+        b = min(distance[i, own == o].mean() for o in range(3) if o != c)
+        scores.append((b - a) / max(a, b))
+    order = sorted(range(60), key=lambda i: hashlib.md5(f"42:{i:02}".encode()).hexdigest())
+    assert S.silhouette(df, sample_size=15) == pytest.approx(np.mean([scores[i] for i in order[:15]]))
+    assert S.silhouette(df) == pytest.approx(np.mean(scores))
