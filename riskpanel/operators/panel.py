@@ -86,7 +86,8 @@ def write_panel(panel: DataFrame, path: str) -> int:
     The row count is read back from the written files, so the number reported is the
     number stored, and the write itself is the only pass over the inputs.
     """
-    panel.write.mode("overwrite").partitionBy("ano").parquet(path)
+    (panel.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("ano").parquet(path))
     return panel.sparkSession.read.parquet(path).count()
 
 
@@ -104,4 +105,10 @@ def replace_year(panel_year: DataFrame, path: str, year: int) -> None:
 
 def read_panel(spark, path: str) -> DataFrame:
     """Read a written panel back in panel column order (partition column included)."""
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    return read_by_year(spark, path).select(*PANEL_COLUMNS)
+
+
+def read_by_year(spark, path: str) -> DataFrame:
+    """Read a table partitioned by year; the year is a long, as in the inputs, whatever type
+    Spark guesses from the folder names."""
+    return spark.read.parquet(path).withColumn("ano", F.col("ano").cast("long"))

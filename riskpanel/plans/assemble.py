@@ -100,7 +100,7 @@ def load_typed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role of every panel column under the default, validated feature specification."""
     spec = FeatureSpec().validate()
-    panel = feature_panel(spark, data_dir)
+    panel = panel_ops.assemble_panel(panel_tables(spark, data_dir), cut_lineage=False)  # only its columns count
     rows = [(c, role_of(c, spec)) for c in panel.columns]
     return spark.createDataFrame(rows, "column_name string, role string")
 

@@ -16,7 +16,7 @@ from riskpanel.operators import models as M
 from riskpanel.operators.pupils import present_pupils as _present
 from riskpanel.operators.dimensions import previous_outcome
 from riskpanel.operators.joins import left_enrich
-from riskpanel.operators.panel import read_panel, write_panel
+from riskpanel.operators.panel import read_by_year, read_panel, write_panel
 from riskpanel.plans.assemble import FEATURE_PANEL_SQL as FEATURE_PANEL_SQL_REF
 from riskpanel.plans.assemble import feature_panel
 from riskpanel.session import run_folder
@@ -245,7 +245,7 @@ def train_score_temporal(spark: SparkSession, data_dir: str, out_dir: str | None
     model.write().overwrite().save(f"{out}/model")
     preds = M.score(model, panel.where(F.col("alfabetizado").isNotNull()), PRED_KEYS)
     preds.write.mode("overwrite").partitionBy("ano").parquet(f"{out}/predictions")
-    written = spark.read.parquet(f"{out}/predictions")
+    written = read_by_year(spark, f"{out}/predictions")
     panels = {split: E.metric_panel(written.where(F.col("ano") == year), "alfabetizado", "prob_alfabetizado", "peso_aluno")
               for split, year in (("train", TRAIN_YEAR), ("test", TEST_YEAR))}
     E.write_report(E.nested_report(panels), f"{out}/metrics")
@@ -262,7 +262,7 @@ def score_year(spark: SparkSession, panel: DataFrame, model_path: str, year: int
     preds = M.score(model, rows, PRED_KEYS)
     (preds.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ano").parquet(out_path))
-    return spark.read.parquet(out_path).where(F.col("ano") == year).select(*PRED_KEYS, "prob_alfabetizado")
+    return read_by_year(spark, out_path).where(F.col("ano") == year).select(*PRED_KEYS, "prob_alfabetizado")
 
 
 def score_batch(spark: SparkSession, data_dir: str, year: int = TEST_YEAR, model_path: str | None = None,
@@ -289,7 +289,7 @@ def history_ablation(spark: SparkSession, data_dir: str, budget: int = 600_000)
     coverage_check(cohort, "taxa_municipal_2023").collect()
     folds = M.group_kfold(cohort)
     settings = HISTORY_BOOSTED
-    with_history = SPEC.with_extra_numeric(*HISTORY_FEATURES)
+    with_history = SPEC.with_extra_numeric(*HISTORY_FEATURES, cohort=TEST_YEAR)
     make = (lambda n: M.boosted_trees(**settings))
     aucs = M.cross_validate(cohort, folds, {"base": (make, SPEC), "history": (make, with_history)}, SPEC,
                             parallelism=6)

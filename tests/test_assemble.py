@@ -61,6 +61,8 @@ def test_duplicate_dimension_keys_are_rejected(spark):
     FeatureSpec().with_extra_numeric("proficiencia"),
     FeatureSpec().with_extra_numeric("id_municipio"),
     FeatureSpec().with_extra_numeric("peso_aluno"),
+    FeatureSpec().with_extra_numeric("taxa_municipal_2024", cohort=2024),
+    FeatureSpec().with_extra_numeric("taxa_municipal_2023"),
     FeatureSpec().with_extra_numeric("alfabetizado"),
     FeatureSpec().with_extra_numeric("taxa_real_2024"),
 ])
@@ -85,3 +87,18 @@ def test_export_decision_inputs(spark, sf001, duck_sf001, tmp_path):
     again = A.export_decision_inputs(spark, sf001, out_dir=out)
     assert again.count() == n
     assert spark.read.parquet(f"{out}/municipalities").count() == 60
+
+
+def test_outcome_of_an_earlier_year_is_a_feature():
+    FeatureSpec().with_extra_numeric("taxa_municipal_2023", cohort=2024).validate()
+
+
+def test_rebuild_replaces_all_years_and_keeps_the_year_long(spark, tmp_path):
+    from riskpanel.operators import panel as P
+    columns = ", ".join(f"cast(null as double) as {c}" for c in P.PANEL_COLUMNS if c != "ano")
+    path = str(tmp_path / "panel")
+    for year in (2021, 2023):
+        P.write_panel(spark.sql(f"select {year}L as ano, {columns}"), path)
+    written = P.read_panel(spark, path)
+    assert dict(written.dtypes)["ano"] == "bigint"
+    assert [r.ano for r in written.collect()] == [2023]
