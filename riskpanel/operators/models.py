@@ -8,6 +8,7 @@ all held-out rows of all candidates and folds in one grouped metric query.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Sequence
 
@@ -19,9 +20,15 @@ from pyspark.sql import functions as F
 from riskpanel.operators.evaluate import metric_columns, prepare, score_table
 from riskpanel.operators.features import model_pipeline
 from riskpanel.operators.joins import checked_dimension
+from riskpanel.session import ensure_checkpoint_dir
 from riskpanel.spec import FeatureSpec
 
 ROWS_PER_PARTITION = 200_000
+MIN_PARTITIONS = 8
+# Groups with at least this share of all rows are placed one by one; there are at most 1000.
+LARGE_GROUP_SHARE = 0.001
+# How much more an uneven positive share counts than an uneven number of rows.
+SHARE_WEIGHT = 6
 
 
 def labelled(panel: DataFrame, year: int, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
@@ -30,12 +37,14 @@ def labelled(panel: DataFrame, year: int, spec: FeatureSpec = FeatureSpec()) ->
             .withColumn("label", F.col(spec.label).cast("double")))
 
 
-def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition training data to about ``rows_per_partition`` rows per partition, and to
-    no fewer partitions than the cluster's default parallelism, so every core trains."""
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION, key: str = "id_aluno") -> DataFrame:
+    """Deal training data by ``key`` to partitions of about ``rows_per_partition`` rows.
+
+    MLlib draws its samples per partition and in row order. Both depend on the rows alone
+    here, not on the cores, so the same rows and seed give the same model on any cluster.
+    """
     n = df.count()
-    floor = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(floor, math.ceil(n / rows_per_partition)))
+    return df.repartition(max(MIN_PARTITIONS, math.ceil(n / rows_per_partition)), key).sortWithinPartitions(key)
 
 
 def logistic_regression(n_train: int, C: float = 1.0) -> LogisticRegression:
@@ -109,15 +118,40 @@ def stratified_group_kfold(units: DataFrame, group: str = "id_municipio", label:
                            k: int = 3, seed: int = 42, bands: int = 4) -> DataFrame:
     """Seeded whole-group folds that also balance the positive share.
 
-    Groups are cut into ``bands`` bands of similar positive rate (by rank), and dealt back
-    and forth by descending size within the band sequence; the seed breaks ties.
+    Large groups go first, each to the fold where it evens out rows and positive share most.
+    The many small ones are cut into ``bands`` bands of similar positive rate (by rank),
+    and dealt back and forth by descending size within the band sequence. The seed breaks ties.
     """
-    sizes = group_sizes(units, group, label).withColumn("_rate", F.col("n_pos") / F.col("n_rows"))
+    ensure_checkpoint_dir(units.sparkSession)
+    sizes = group_sizes(units, group, label).checkpoint()
+    n_rows = sizes.agg(F.sum("n_rows")).first()[0] or 0
+    large = F.col("n_rows") >= LARGE_GROUP_SHARE * n_rows
+    placed = _place([tuple(r) for r in sizes.where(large).select(group, "n_rows", "n_pos").collect()], k, seed)
+    placed = units.sparkSession.createDataFrame(
+        placed, f"{group} {sizes.schema[group].dataType.simpleString()}, n_rows long, n_pos long, fold int")
+    sizes = sizes.where(~large).withColumn("_rate", F.col("n_pos") / F.col("n_rows"))
     tie = F.md5(F.concat(F.lit(f"{seed}:"), F.col(group).cast("string")))
     band = F.ntile(bands).over(Window.orderBy(F.col("_rate"), tie))
     banded = sizes.withColumn("_band", band)
     dealt = _deal(banded, [F.col("_band"), F.col("n_rows").desc(), tie], k)
-    return dealt.select(group, "n_rows", "n_pos", "fold")
+    return placed.unionByName(dealt.select(group, "n_rows", "n_pos", "fold"))
+
+
+def _place(groups: list[tuple], k: int, seed: int) -> list[tuple]:
+    """(group, rows, positives, fold), largest group first, each to the fold with most room for it.
+
+    A fold holds rows, and positives beyond what the overall share makes of its rows.
+    """
+    total = sum(g[1] for g in groups)
+    share = sum(g[2] for g in groups) / total if total else 0.0
+    held = [(0.0, 0.0)] * k
+    out = []
+    for name, rows, positive in sorted(groups, key=lambda g: (-g[1], hashlib.md5(f"{seed}:{g[0]}".encode()).hexdigest())):
+        n, beyond = rows, SHARE_WEIGHT * (positive - share * rows)
+        fold = min(range(k), key=lambda f: (2 * held[f][0] * n + 2 * held[f][1] * beyond, f))
+        held[fold] = (held[fold][0] + n, held[fold][1] + beyond)
+        out.append((name, rows, positive, fold))
+    return out
 
 
 def whole_group_sample(units: DataFrame, budget: int, group: str = "id_municipio", seed: int = 42) -> DataFrame:

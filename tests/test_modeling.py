@@ -136,3 +136,24 @@ def test_assemble_features_names(spark, sf0001):
 ])
 def test_modeling_matches_reference_sql(spark, odd, duck_odd, name, sql, keys):
     assert_same(getattr(Mo, name)(spark, odd), duck_odd, sql, keys, rel=1e-9, abs_tol=1e-9)
+
+
+def test_stratified_folds_of_few_large_groups(spark):
+    sizes = [140, 130, 120, 110, 100, 90, 60, 50, 40, 30] + [10] * 13
+    rows = [(f"g{i:02}", j % 10 < 3 + i % 5) for i, n in enumerate(sizes) for j in range(n)]
+    units = spark.createDataFrame(rows, "id_municipio string, alfabetizado boolean")
+    folds = M.stratified_group_kfold(units).collect()
+    assert len(folds) == len({r.id_municipio for r in folds}) == len(sizes)
+    overall = sum(p for _, p in rows) / len(rows)
+    for f in range(3):
+        n, pos = (sum(getattr(r, c) for r in folds if r.fold == f) for c in ("n_rows", "n_pos"))
+        assert 0.20 <= n / len(rows) <= 0.47
+        assert abs(pos / n - overall) <= 0.05
+
+
+def test_training_partitions_depend_on_the_rows_alone(spark):
+    def dealt(df):
+        return [[r.id_aluno for r in part] for part in M.sized(df).rdd.glom().collect()]
+
+    rows = spark.range(500).withColumnRenamed("id", "id_aluno")
+    assert dealt(rows.repartition(3)) == dealt(rows.repartition(7).orderBy(F.desc("id_aluno")))
