@@ -32,6 +32,7 @@ DEPTH = 7
 HASHES = TREES * DEPTH
 SLICE_SHINGLES = 30_000
 PART_ROWS = 2_000
+LABEL_ROWS = 10_000
 BATCH_ROWS = 1_000
 BROADCAST_ROWS = 2_000_000
 COLUMNS = 4_096
@@ -134,8 +135,25 @@ def _labels(classes: DataFrame, depth: int) -> DataFrame:
     return classes.where("signature is not null").select("key", "signature").mapInArrow(run, "label long, key long")
 
 
+def _split_labels(labels: DataFrame, label_rows: int) -> DataFrame:
+    """(label, key) of labels with several classes, in groups of at most about twice ``label_rows`` rows.
+
+    A label with more classes is cut into parts, and each two parts share a label of their own, so all its classes still meet.
+    """
+    shared = labels.groupBy("label").agg(F.count("*").alias("n")).where("n > 1").select(
+        "label", F.ceil(F.col("n") / label_rows).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("key"), "parts").cast("int")
+    cut = labels.join(shared, "label").select("label", "key", "parts", part.alias("part"), F.explode(
+        F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    pair = F.xxhash64("label", F.least("part", "other"), F.greatest("part", "other"))
+    return cut.select(F.when(F.col("parts") == 1, F.col("label")).otherwise(pair).alias("label"), "key")
+
+
 def _joined_by_signature(rows: Iterator[pd.DataFrame], least_equal: int) -> Iterator[pd.DataFrame]:
-    """Edges that connect the rows of each label whose signatures agree; rows come sorted by label."""
+    """Edges that connect the rows of each label whose signatures agree; rows come sorted by label.
+
+    One label is held in memory at a time; ``_split_labels`` bounds its rows.
+    """
     rest = None
 
     def connected(part: pd.DataFrame) -> pd.DataFrame:
@@ -205,7 +223,7 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
-                  recall: float = 0.99) -> DataFrame:
+                  recall: float = 0.99, label_rows: int = LABEL_ROWS) -> DataFrame:
     """(id, class_id, n_links, group_id) of every row.
 
     ``class_id`` is the least id among rows of equal text. ``n_links`` counts the other
@@ -215,7 +233,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A text of fewer than five words is one shingle. Null and empty texts have none: equal
     ones share a class (null counts as empty), but they link to nothing. Repeated rows and
-    ids are kept, and null ids stay null.
+    ids are kept, and null ids stay null. ``label_rows`` bounds the memory of a task, not the result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -227,8 +245,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = classes.withColumn("key", F.monotonically_increasing_id()).checkpoint()
 
     labels = _labels(classes, prefix_depth(similarity, recall))
-    shared = labels.groupBy("label").agg(F.count("*").alias("n")).where("n > 1").select("label")
-    candidates = labels.join(shared, "label").join(classes.select("key", "signature"), "key")
+    candidates = _split_labels(labels, label_rows).join(classes.select("key", "signature"), "key")
     # Signatures estimate the similarity with this standard deviation; four of them below the threshold are let through.
     slack = 4 * (similarity * (1 - similarity) / HASHES) ** 0.5
     least_equal = int(HASHES * (similarity - slack))
