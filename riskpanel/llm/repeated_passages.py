@@ -7,6 +7,11 @@ a repeat, and all segments of one anchor go to the same shard. A shard sorts the
 its segments by Larsson-Sadakane refinement, doubling the compared length in each step and
 re-sorting only suffixes that are still tied; suffixes tied at ``LENGTH`` bytes have a
 common prefix of that length, which makes the string they start a repeat.
+
+An anchor inside a very common passage can have any number of segments. They are spread over
+several shards, and each shard passes on one of every different string as a sorted run of
+hashes. The runs are merged range by range, so strings that occur once in each of two shards
+are found as well.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ STARTS = LENGTH - ANCHOR + 1
 SLICE_BYTES = 1_000_000
 SHARD_BYTES = 1_000_000
 SHARD_ROWS = 1_000
+ANCHOR_ROWS = 1_000
 FILTER_WORDS = 2**19
 BROADCAST_ROWS = 2_000_000
 
@@ -149,14 +155,20 @@ def tied_suffixes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return size[rank[starts]] > 1
 
 
-def _repeats(parts: list[bytes]) -> list[np.ndarray]:
-    """For each segment the (start, end) of its bytes that repeated strings cover."""
+def _strings(parts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """All segments in one array, the offset of each, and segment and place of every string."""
     lengths = np.array([len(p) for p in parts])
     begin = np.cumsum(lengths) - lengths
     strings = lengths - LENGTH + 1
     of = np.repeat(np.arange(len(parts)), strings)
     starts = np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings) + begin[of]
-    tied = tied_suffixes(np.frombuffer(b"".join(parts), np.uint8), starts)
+    return np.frombuffer(b"".join(parts), np.uint8), begin, of, starts
+
+
+def _repeats(parts: list[bytes]) -> list[np.ndarray]:
+    """For each segment the (start, end) of its bytes that repeated strings cover."""
+    data, begin, of, starts = _strings(parts)
+    tied = tied_suffixes(data, starts)
     of, starts = of[tied], starts[tied] - begin[of[tied]]
     cut = np.concatenate([[True], (of[1:] != of[:-1]) | (starts[1:] != starts[:-1] + 1)]) if len(of) else np.zeros(0, bool)
     first = np.flatnonzero(cut)
@@ -165,27 +177,55 @@ def _repeats(parts: list[bytes]) -> list[np.ndarray]:
     return np.split(spans, np.searchsorted(of[first], np.arange(1, len(parts))))
 
 
+def _sorted_runs(part: pd.DataFrame) -> pd.DataFrame:
+    """One of every different string of a shard, as (hash, own, start), cut into as many ranges as its anchor has shards."""
+    data, begin, of, starts = _strings(part["part"].tolist())
+    found, first = np.unique(Hashes(data).of(starts, starts + LENGTH), return_index=True)
+    own = part["own"].to_numpy()[of[first]].view(np.uint64)
+    strings = np.stack([found, own, (starts[first] - begin[of[first]]).astype(np.uint64)], axis=1)
+    anchor, ranges = part["anchor"].iloc[0], int(part["shards"].iloc[0])
+    bounds = [r * 2**64 // ranges for r in range(1, ranges)]
+    runs = np.split(strings, np.searchsorted(found, np.array(bounds, np.uint64)))
+    return pd.DataFrame([(anchor, 0, None, r, run.tobytes()) for r, run in enumerate(runs) if len(run)],
+                        columns=["anchor", "own", "spans", "range", "run"])
+
+
+def _merge_runs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Strings of one range of hashes that several shards of the anchor hold."""
+    strings = np.frombuffer(b"".join(rows["run"]), np.uint64).reshape(-1, 3)
+    _, at, times = np.unique(strings[:, 0], return_inverse=True, return_counts=True)
+    own, start = strings[times[at] > 1, 1:].view(np.int64).T
+    found = pd.DataFrame({"own": own, "spans": np.stack([start, start + LENGTH], axis=1).tolist()})
+    found = found.groupby("own", as_index=False).agg({"spans": list}).astype({"spans": object})
+    return found.assign(anchor=rows["anchor"].iloc[0])[["anchor", "own", "spans"]]
+
+
 def _compare_shard(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeats among the different segments of each anchor; rows come sorted by anchor."""
+    """Repeats among the different segments of each shard; rows come sorted by shard.
+
+    Shards of an anchor that has several also give their sorted runs of strings.
+    """
     waiting, size = [], 0
 
-    def compared(part: pd.DataFrame) -> pd.DataFrame:
+    def compared(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
         spans = _repeats(part["part"].tolist())
-        part = part[["anchor", "own"]].assign(spans=[s.tolist() for s in spans])
-        return part[part["spans"].map(len) > 0]
+        found = part[["anchor", "own"]].assign(spans=[s.tolist() for s in spans], range=0, run=None)
+        yield found[found["spans"].map(len) > 0]
+        for _, shard in part[part["shards"] > 1].groupby("shard"):
+            yield _sorted_runs(shard)
 
     for batch in (part.iloc[at:at + SHARD_ROWS] for part in rows for at in range(0, len(part), SHARD_ROWS)):
         waiting.append(batch)
         size += batch["part"].map(len).sum()
         if size >= SHARD_BYTES:
             held = pd.concat(waiting, ignore_index=True)
-            last = int(np.searchsorted(held["anchor"].to_numpy(), held["anchor"].iloc[-1]))
+            last = int(np.searchsorted(held["shard"].to_numpy(), held["shard"].iloc[-1]))
             if last:
-                yield compared(held.iloc[:last])
-            waiting = [held.iloc[last:]]
+                yield from compared(held.iloc[:last])
+            waiting = [held.iloc[last:].reset_index(drop=True)]
             size = waiting[0]["part"].map(len).sum()
     if waiting and len(held := pd.concat(waiting, ignore_index=True)):
-        yield compared(held)
+        yield from compared(held)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,13 +260,31 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = True) -> DataFrame:
+def _partly_repeated(distinct: DataFrame, anchor_rows: int) -> DataFrame:
+    """(anchor, own, spans) of segments that share a string with another segment of their anchor."""
+    common = distinct.groupBy("anchor").count().where(F.col("count") > anchor_rows).select(
+        F.col("anchor").alias("common"), F.ceil(F.col("count") / anchor_rows).alias("shards")).checkpoint()
+    shards = distinct.join(_small(common), F.col("anchor") == F.col("common"), "left").withColumn(
+        "shards", F.coalesce("shards", F.lit(1)))
+    shard = F.when(F.col("shards") == 1, F.col("anchor")).otherwise(
+        F.xxhash64("anchor", F.pmod(F.xxhash64("own"), "shards")))
+    compared = shards.select(shard.alias("shard"), "shards", "anchor", "own", "part").repartition("shard").sortWithinPartitions(
+        "shard", "own").mapInPandas(
+            _compare_shard, "anchor long, own long, spans array<array<long>>, range long, run binary").checkpoint()
+    across = compared.where("run is not null").groupBy("anchor", "range").applyInPandas(
+        _merge_runs, "anchor long, own long, spans array<array<long>>")
+    return compared.where("run is null").select("anchor", "own", "spans").union(across)
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = True,
+                   anchor_rows: int = ANCHOR_ROWS) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept_sha256, kept) of every row.
 
     Texts are taken as UTF-8 bytes. Every byte covered by a string of 400 bytes that also
     starts anywhere else, in the same text or another, is removed; ``kept`` holds the other
     bytes (left out without ``keep_text``), which may cut a character. Null counts as empty.
     A text of 400 bytes or more that occurs in several rows goes wholly in each of them.
+    ``anchor_rows`` bounds the segments of one anchor in a shard, not the result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -250,9 +308,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Segments that are equal as a whole need no comparison; one of each is compared with the others of its anchor.
     same = ["anchor", "own"]
-    distinct = found.groupBy(*same).agg(F.count("*").alias("n"), F.first("part").alias("part"))
-    shards = distinct.repartition("anchor").sortWithinPartitions("anchor", "own")
-    partly = shards.select("anchor", "own", "part").mapInPandas(_compare_shard, "anchor long, own long, spans array<array<long>>")
+    partly = _partly_repeated(found.groupBy(*same).agg(F.first("part").alias("part")), anchor_rows)
     whole = found.groupBy(*same).agg(F.count("*").alias("n"), F.first(F.octet_length("part")).alias("size")).where("n > 1").select(
         *same, F.array(F.array(F.lit(0).cast("long"), F.col("size").cast("long"))).alias("spans"))
     spans = found.select("digest", "start", *same).join(whole.union(partly), same).select(

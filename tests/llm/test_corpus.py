@@ -72,9 +72,11 @@ def test_mix_meets_targets(spark):
     assert got.sort_values(columns).values.tolist().__repr__() == again.sort_values(columns).values.tolist().__repr__()
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("anchor_rows", [repeated_passages.ANCHOR_ROWS, 1, 2])
+def test_repeated_passages_equal_brute_force(spark, anchor_rows):
     length = repeated_passages.LENGTH
-    data = [(t or "").encode() for _, t in TEXTS]
+    common = [(30 + i, words(60 + i, 40 + i % 7) + " " + PASSAGE + " " + words(60, 50 + i % 5)) for i in range(12)]
+    data = [(t or "").encode() for _, t in TEXTS + common]
     starts = Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
     want = []
     for d in data:
@@ -84,7 +86,7 @@ def test_repeated_passages_equal_brute_force(spark):
                 gone[i:i + length] = True
         runs = int(np.diff(np.concatenate([[0], gone.astype(int)])).clip(0).sum())
         want.append((len(d), int(gone.sum()), runs, hashlib.sha256(bytes(np.frombuffer(d, np.uint8)[~gone])).hexdigest()))
-    got = repeated_passages.remove_repeats(documents(spark)).collect()
+    got = repeated_passages.remove_repeats(documents(spark, TEXTS + common), anchor_rows=anchor_rows).collect()
     assert sorted(want) == sorted((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got)
 
 
@@ -99,6 +101,14 @@ def test_similar_texts(spark):
     assert 5 in kept and 6 not in kept and 4 not in kept and kept.count(None) == 2
 
 
+def test_common_labels_are_compared_in_parts(spark):
+    text = words(200, 21).split()
+    rows = [(i, " ".join(text[:i] + [f"new{i}"] + text[i + 1:])) for i in range(0, 200, 5)] + TEXTS
+    whole, parts = (near_duplicates.similar_texts(documents(spark, rows), label_rows=n).collect() for n in (1000, 3))
+    assert sorted(map(str, whole)) == sorted(map(str, parts))
+    assert all(r.group_id == 0 and r.n_links == 39 for r in parts if r.doc_id is not None and r.doc_id >= 15 and r.doc_id % 5 == 0)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(50, 52), (51, 52), (7, 7), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
