@@ -292,7 +292,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text: Column = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.md5(text.cast("binary")).alias("digest"))
     sizes = docs.select("id", "digest", F.octet_length("text").cast("long").alias("n_bytes"),
-                        F.sha2(F.col("text").cast("binary"), 256).alias("sha256")).checkpoint()
+                        F.sha2(F.col("text").cast("binary"), 256).alias("sha256"),
+                        *([F.col("text").cast("binary").alias("whole")] if keep_text else [])).checkpoint()
     copied = sizes.groupBy(F.col("digest").alias("copied")).agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1").checkpoint()
     once = docs.join(_small(copied), F.col("digest") == F.col("copied"), "left").where(
         F.col("n").isNull() | F.col("id").eqNullSafe(F.col("first"))).select("digest", "text").where(F.octet_length("text") >= LENGTH)
@@ -318,14 +319,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     changed = docs.join(_small(spans), F.col("digest") == F.col("of")).select("digest", "text", "spans").mapInArrow(
         _remove, "digest string, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
-    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    # Rows of texts that occur several times need nothing from the comparison, so a common text burdens no join.
+    sizes = sizes.join(_small(copied), F.col("digest") == F.col("copied"), "left").drop("first")
+    single = sizes.where("n is null").join(changed if keep_text else changed.drop("kept"), "digest", "left")
+    result = single.unionByName(sizes.where("n is not null"), allowMissingColumns=True)
     gone = F.col("n").isNotNull() & (F.col("n_bytes") >= LENGTH)
-    result = sizes.join(copied, F.col("digest") == F.col("copied"), "left").join(
-        changed if keep_text else changed.drop("kept"), "digest", "left")
-    result = result.select(
+    return result.select(
         F.col("id").alias(id_col), "n_bytes",
         F.when(gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(gone, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(gone, nothing).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"),
-        *([F.when(gone, F.lit(b"")).otherwise(F.col("kept")).alias("kept")] if keep_text else []))
-    return result
+        F.when(gone, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"),
+        *([F.when(gone, F.lit(b"")).otherwise(F.coalesce("kept", "whole")).alias("kept")] if keep_text else []))

@@ -88,6 +88,7 @@ def test_repeated_passages_equal_brute_force(spark, anchor_rows):
         want.append((len(d), int(gone.sum()), runs, hashlib.sha256(bytes(np.frombuffer(d, np.uint8)[~gone])).hexdigest()))
     got = repeated_passages.remove_repeats(documents(spark, TEXTS + common), anchor_rows=anchor_rows).collect()
     assert sorted(want) == sorted((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got)
+    assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 
 def test_similar_texts(spark):
