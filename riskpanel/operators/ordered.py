@@ -148,10 +148,11 @@ def grouped_quantiles(long: DataFrame, by: str, value: str, probs: Sequence[floa
     totals, so the cost does not grow with the number of groups. Only the few values
     covering the wanted ranks reach the driver.
     """
-    # The values feed three small jobs (counts, bucket edges, ranks): keep them once.
+    # The counted values feed three small jobs (counts, bucket edges, ranks): keep them once.
     clean = long.where(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias(value))
+    clean = clean.groupBy(by, value).agg(F.count(F.lit(1)).alias("_n"))
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {r[by]: int(r["n"]) for r in clean.groupBy(by).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r[by]: int(r["n"]) for r in clean.groupBy(by).agg(F.sum("_n").alias("n")).collect()}
     wanted = []
     for g, n in counts.items():
         for q in probs:
@@ -161,7 +162,7 @@ def grouped_quantiles(long: DataFrame, by: str, value: str, probs: Sequence[floa
         return {}
     spark = long.sparkSession
     ranks = spark.createDataFrame(sorted(set(wanted)), f"{by} string, r long")
-    counted = cumulative_by_value(clean.withColumn("_n", F.lit(1)), value, ["_n"], [by], buckets=buckets)
+    counted = cumulative_by_value(clean, value, ["_n"], [by], buckets=buckets)
     hits = (counted.join(F.broadcast(ranks), by)
             .where((F.col("cum__n") <= F.col("r")) & (F.col("r") < F.col("cum__n") + F.col("_n")))
             .select(by, "r", value).collect())
