@@ -74,46 +74,11 @@ def average_ranks(df: DataFrame, value: str, by: Sequence[str] = (), name: str =
     return counted.select(*by, value, (F.col("cum__n") + (F.col("_n") + 1) / 2.0).alias(name))
 
 
-def order_statistics(df: DataFrame, value: str, ranks: Sequence[int],
-                     buckets: int | None = None) -> dict[int, float]:
-    """Exact values at the given 0-based ascending ranks among non-NULL values.
-
-    Only the (at most ``len(ranks)``) distinct values that cover the ranks reach the
-    driver.
-    """
-    counted = cumulative_by_value(df.select(value).withColumn("_n", F.lit(1)), value, ["_n"],
-                                  buckets=buckets)
-    wanted = sorted({int(r) for r in ranks})
-    if not wanted:
-        return {}
-    hit = None
-    for r in wanted:
-        cond = (F.col("cum__n") <= r) & (F.lit(r) < F.col("cum__n") + F.col("_n"))
-        hit = cond if hit is None else hit | cond
-    rows = counted.where(hit).select(value, "cum__n", "_n").collect()
-    out = {}
-    for r in wanted:
-        for row in rows:
-            if row["cum__n"] <= r < row["cum__n"] + row["_n"]:
-                out[r] = float(row[value])
-    return out
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     buckets: int | None = None) -> list[float | None]:
     """Quantiles with linear interpolation between order statistics (NULLs ignored)."""
-    n = df.where(F.col(value).isNotNull()).count()
-    if n == 0:
-        return [None for _ in probs]
-    positions = [(n - 1) * float(q) for q in probs]
-    ranks = {math.floor(h) for h in positions} | {math.ceil(h) for h in positions}
-    stats = order_statistics(df.where(F.col(value).isNotNull()), value, sorted(ranks), buckets)
-    result = []
-    for h in positions:
-        lo, hi = math.floor(h), math.ceil(h)
-        a, b = stats[lo], stats[hi]
-        result.append(a + (h - lo) * (b - a))
-    return result
+    found = grouped_quantiles(df.select(F.lit("all").alias("_group"), value), "_group", value, probs, buckets)
+    return found.get("all", [None for _ in probs])
 
 
 def exact_median(df: DataFrame, value: str, buckets: int | None = None) -> float | None:
