@@ -22,6 +22,7 @@ from riskpanel.session import ensure_checkpoint_dir, ship_package
 
 BUCKET_ROWS = 20_000
 BUCKET_QUERIES = 5_000
+TRIAL_QUERIES = 200
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -64,16 +65,21 @@ def buckets(x: np.ndarray, table: int, functions: int, probes: int) -> np.ndarra
     return code
 
 
+def _lifted(x: np.ndarray, longest: float, width: int, as_query: bool) -> np.ndarray:
+    """Unit vectors whose direction is nearest where the inner product is largest."""
+    length = np.linalg.norm(x, axis=1, keepdims=True)
+    unit = np.zeros((len(x), width), np.float32)
+    unit[:, :x.shape[1]] = x / (length if as_query else longest)
+    if not as_query:
+        unit[:, x.shape[1]] = np.sqrt(np.maximum(1 - (length[:, 0] / longest) ** 2, 0))
+    return unit
+
+
 def _placed(vectors: DataFrame, longest: float, width: int, tables: int, functions: int, probes: int, as_query: bool) -> DataFrame:
     """One row for each vector, table and probed bucket."""
     def run(batches):
         for batch in batches:
-            x = np.stack(batch["vector"]).astype(np.float64)
-            length = np.linalg.norm(x, axis=1, keepdims=True)
-            unit = np.zeros((len(x), width), np.float32)
-            unit[:, :x.shape[1]] = x / (length if as_query else longest)
-            if not as_query:
-                unit[:, x.shape[1]] = np.sqrt(np.maximum(1 - (length[:, 0] / longest) ** 2, 0))
+            unit = _lifted(np.stack(batch["vector"]).astype(np.float64), longest, width, as_query)
             for table in range(tables):
                 code = buckets(unit, table, functions, probes)
                 yield pd.DataFrame({
@@ -131,14 +137,51 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, longest: float, widt
     return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
 
 
+def _true_neighbours(few: pd.DataFrame, vectors: DataFrame, k: int) -> pd.DataFrame:
+    """(query, key, score, vector) of the k best other vectors of a few queries, each compared with all vectors."""
+    asked, names = np.stack(few["vector"]), few["key"].to_numpy()
+
+    def run(batches):
+        best = None
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            scores = asked @ np.stack(batch["vector"]).T
+            scores[names[:, None] == keys] = -np.inf
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            rows = pd.DataFrame({"query": np.repeat(names, order.shape[1]), "key": keys[order].ravel(),
+                                 "score": np.take_along_axis(scores, order, 1).ravel(), "vector": batch["vector"].to_numpy()[order.ravel()]})
+            best = rows if best is None else pd.concat([best, rows]).sort_values("score", ascending=False).groupby("query").head(k)
+        if best is not None:
+            yield best[best["score"] > -np.inf]
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "key")
+    found = vectors.select("key", "vector").coalesce(vectors.sparkSession.sparkContext.defaultParallelism).mapInPandas(
+        run, "query long, key long, score double, vector array<double>")
+    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place").toPandas()
+
+
+def _share_met(few: pd.DataFrame, true: pd.DataFrame, longest: float, width: int, tables: int, functions: int, probes: int) -> float:
+    """Share of the true neighbours that lie in a bucket which their query looks into."""
+    query = pd.Index(few["key"]).get_indexer(true["query"])
+    asked = _lifted(np.stack(few["vector"]), longest, width, True)
+    rows = _lifted(np.stack(true["vector"]), longest, width, False)
+    met = np.zeros(len(true), bool)
+    for table in range(tables):
+        met |= (buckets(asked, table, functions, probes)[query] == buckets(rows, table, functions, 1)).any(axis=1)
+    return float(met.mean())
+
+
 def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            tables: int = 10, probes: int = 12, bucket_size: int = 500) -> DataFrame:
+            tables: int = 10, probes: int = 12, bucket_size: int = 500,
+            recall: float = 0.9) -> DataFrame:
     """(query_id, rank, id, score): for each query the k other rows with the largest inner product.
 
     ``queries`` holds rows of ``embeddings``; a query never finds its own id. The number of
-    hash functions per table follows from the number of vectors, so that buckets hold about
-    ``bucket_size`` of them at any scale; a table that fits into one bucket is searched
-    whole, and so are queries whose buckets held fewer than k vectors.
+    hash functions per table starts from the number of vectors and ``bucket_size``. Each
+    function more makes buckets smaller by a large factor, so some queries are first compared
+    with all vectors, and functions are taken away until the buckets hold the share ``recall``
+    of their true neighbours. Without functions the table is searched whole; so are a table
+    of few vectors and queries whose buckets held fewer than k.
 
     Vectors that are null, zero, of another length than most, or that hold null or
     non-finite components take no part. Equal vectors are searched once: of their ids only
@@ -172,6 +215,11 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, id_col: str
 
     asked = usable(queries).distinct().join(vectors.select("vector", "key"), "vector")
     distinct = asked.select("key", "vector").distinct().checkpoint()
+    few = distinct.orderBy(F.xxhash64("vector"), "key").limit(TRIAL_QUERIES).toPandas() if functions else []
+    if len(few):
+        true = _true_neighbours(few, vectors, k)
+        while functions and _share_met(few, true, longest, width, tables, functions, probes) < recall:
+            functions -= 1
     found = _search(distinct, vectors, k + 1, longest, width, tables if functions else 1, functions, probes if functions else 1)
     if functions:
         found = found.checkpoint()

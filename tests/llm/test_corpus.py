@@ -143,6 +143,16 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert nearest_vectors.nearest(few, few).count() == 20
 
 
+def test_nearest_vectors_keep_recall_where_buckets_would_be_tiny(spark):
+    x = np.random.default_rng(2).normal(size=(4000, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_vectors.nearest(rows, rows.where("vec_id % 100 = 0"), bucket_size=40).toPandas()
+    scores = x[::100] @ x.T
+    scores[np.arange(40), np.arange(0, 4000, 100)] = -np.inf
+    found = got.groupby("query_id").vec_id.apply(set)
+    assert np.mean([len(found[100 * i] & set(b)) / 20 for i, b in enumerate(np.argsort(-scores, axis=1)[:, :20])]) >= 0.85
+
+
 @pytest.mark.parametrize("page, text", [
     ("<nav><a>Home</a></nav><article><h1>T &amp; U</h1><p>One, two.<p>Three <b>fo</b>ur\n five.</article><footer>c</footer>",
      "T & U\n\nOne, two.\n\nThree four five."),
