@@ -3,8 +3,8 @@
 A seed is a fixed mask over a window of words: only the words at its marked positions are
 hashed, so a passage still matches when words at the other positions were replaced. Seeds
 of the texts are looked up among the seeds of the benchmark, and every hit is verified:
-text and item are laid side by side at the hit, and the stretch with the most agreeing words
-beyond the wanted share counts as overlap.
+text and item are laid side by side at the hit, and the longest stretch in which the wanted
+share of words agrees counts as overlap.
 """
 
 from __future__ import annotations
@@ -93,12 +93,13 @@ def _placements(code: np.ndarray, offsets: np.ndarray, items: Benchmark) -> np.n
     return np.unique(np.concatenate(found), axis=0)
 
 
-def _best_stretch(same: np.ndarray, agreement: float) -> tuple[int, int]:
-    """Start and end of the stretch with the highest surplus of agreeing words over the wanted share."""
-    surplus = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - agreement, -agreement))])
-    lowest = np.minimum.accumulate(surplus)
-    end = int(np.argmax(surplus - lowest))
-    return int(np.argmin(surplus[:end + 1])), end
+def _longest_stretch(same: np.ndarray, agreement: float) -> tuple[int, int]:
+    """Start and end of the longest stretch of which at least the wanted share agrees."""
+    surplus = np.concatenate([[0], np.cumsum(same)]) - agreement * np.arange(len(same) + 1)
+    # For each end the first start whose surplus is not higher; the margin is for rounding.
+    start = np.searchsorted(-np.minimum.accumulate(surplus), -surplus - 1e-9)
+    end = int(np.argmax(np.arange(len(surplus)) - start))
+    return int(start[end]), end
 
 
 def overlaps(code: np.ndarray, offsets: np.ndarray, items: Benchmark, agreement: float, least_words: int) -> dict:
@@ -115,8 +116,8 @@ def overlaps(code: np.ndarray, offsets: np.ndarray, items: Benchmark, agreement:
         same = code[np.repeat(start, n) + step] == items.code[np.repeat(items.offsets[item], n) + step]
         agreeing = np.add.reduceat(same, begin) if len(same) else np.zeros(0)
         wanted = np.minimum(least_words, items.offsets[item + 1] - items.offsets[item])
-        for i in np.flatnonzero(agreeing >= agreement * wanted):
-            a, b = _best_stretch(same[begin[i]:begin[i] + n[i]], agreement)
+        for i in np.flatnonzero(agreeing >= agreement * wanted - 1e-9):
+            a, b = _longest_stretch(same[begin[i]:begin[i] + n[i]], agreement)
             key = int(text[i]), int(item[i])
             if b - a >= wanted[i] and b - a > best.get(key, (0, 0, 0, 0))[2]:
                 word = int(low[i]) + a

@@ -126,6 +126,16 @@ def test_benchmark_overlap_survives_substitutions(spark):
     assert decontaminate.drop_contaminated(docs, items).count() == docs.count() - 2
 
 
+@pytest.mark.parametrize("n, replaced", [(15, (3, 11)), (20, (4, 15))])
+def test_benchmark_overlap_of_short_items(spark, n, replaced):
+    item = words(n, 31).split()
+    changed = ["new" if i in replaced else word for i, word in enumerate(item)]
+    docs = documents(spark, [(1, " ".join([words(30, 32), *changed, words(30, 33)])), (2, words(80, 34))])
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    got, = decontaminate.find_overlaps(docs, items).collect()
+    assert (got.doc_id, got.first_word, got.n_words, got.n_same) == (1, 30, n, n - 2)
+
+
 def test_nearest_vectors_recall_and_odd_rows(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(30, 16))[rng.integers(0, 30, 3000)]
