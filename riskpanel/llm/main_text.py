@@ -3,7 +3,8 @@
 Text of one role (paragraphs, menu entries, teasers) sits on one root-to-leaf path of
 tags. Per page and path the mean text length and the mean number of punctuation marks are
 taken, smoothed along the page, fused into one ratio, and cut at a threshold. The paths
-above it give the place of the article; the article is then everything in that place but
+above it give the place of the article: an <article> or <main> that holds most of their text,
+or else the parts of the page they lie in. The article is then everything in that place but
 elements whose tag or class name them as something else (menus, forms, adverts, ...).
 """
 
@@ -190,10 +191,10 @@ def _article(page: _Page) -> list[int]:
     for b in content:
         for element in page.above(page.blocks[b][0]):
             held[element] += size[b]
-    named = [e for e in held if page.tag[e] == "article"] or [e for e in held if page.tag[e] == "main"]
-    if named:
-        best = max(named, key=lambda e: (held[e], -e))
-        return [b for b in blocks if best in page.above(page.blocks[b][0])]
+    for tag in ("article", "main"):
+        best = max((e for e in held if page.tag[e] == tag), key=lambda e: (held[e], -e), default=0)
+        if best and 2 * held[best] > held[0]:
+            return [b for b in blocks if best in page.above(page.blocks[b][0])]
     place = max((e for e in held if held[e] == held[0]), default=0)  # the innermost around all content
     kept_parts = {part_of(page, b, place) for b in content}
     return [b for b in blocks if place in (chain := page.above(page.blocks[b][0]))

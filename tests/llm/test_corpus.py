@@ -174,6 +174,12 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+def test_main_text_outside_a_teaser_article():
+    story = [f"Part {i} of the story, with many words, marks, and more; it goes on for a while." for i in range(6)]
+    page = f"<div id=story>{''.join(f'<p>{p}</p>' for p in story)}</div><article><p>Read this too.</p></article>"
+    assert main_text.main_text(page).split("\n\n")[:6] == story
+
+
 def test_classifiers_on_held_out_texts(spark):
     good = [(i, words(40, i)) for i in range(300)]
     rows = [(i, t + " vile" * 2 + " " + words(5, i)) if i % 3 == 0 else (i, t) for i, t in good]
