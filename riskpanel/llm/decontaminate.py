@@ -180,10 +180,23 @@ def _against(rows: DataFrame, items, schema: str, agreement: float, least_words:
     return rows.mapInArrow(run, schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The documents that overlap no benchmark item, with all their columns; a null id is never dropped."""
-    hit = find_overlaps(docs, benchmark, id_col, **settings).select(F.col(id_col).alias("hit_id")).distinct()
-    return docs.join(hit, docs[id_col] == hit["hit_id"], "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
+                      item_text_col: str = "text", agreement: float = 0.8, least_words: int = 13) -> DataFrame:
+    """The documents that overlap no benchmark item, with all their columns; each row is judged by its own text."""
+    ship_package(docs.sparkSession)
+    for block in _blocks(benchmark, item_id_col, item_text_col):
+        docs = _without(docs, docs.sparkSession.sparkContext.broadcast(block), text_col, agreement, least_words)
+    return docs
+
+
+def _without(docs: DataFrame, items, text_col: str, agreement: float, least_words: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, bool)
+            clean[[text for text, _ in overlaps(*word_codes(batch.column(text_col)), items.value, agreement, least_words)]] = False
+            yield batch.filter(pa.array(clean))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def sequence_of(words: Sequence[str]) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.llm.common import slices
 from riskpanel.llm.components import connected_components
-from riskpanel.session import ensure_checkpoint_dir, ship_package
+from riskpanel.session import ensure_checkpoint_dir, run_folder, ship_package
 
 WORDS = 5
 TREES = 28
@@ -279,8 +279,16 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """One row of each group of similar texts, the one with the least id, with all columns.
 
-    Empty and null texts are one group. Rows with a null id stay, and so do rows that repeat the kept id.
+    Empty and null texts are one group. A null id counts as greater than all others. Rows are
+    told apart by a number of their own, so null and repeated ids neither keep a copy nor
+    remove another text; the rows are written with it first, because it may change when they
+    are computed again.
     """
-    found = similar_texts(docs, id_col, text_col, **settings)
-    extra = found.where(F.col(id_col) != F.col("group_id")).select(F.col(id_col).alias("extra_id")).distinct()
-    return docs.join(extra, docs[id_col] == extra["extra_id"], "left_anti")
+    spark = docs.sparkSession
+    path = run_folder(spark, "numbered")
+    docs.withColumn("_row", F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                                     F.monotonically_increasing_id().alias("number"))).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = similar_texts(rows, "_row", text_col, **settings)
+    extra = found.where(F.col("_row") != F.col("group_id")).select(F.col("_row.number").alias("extra"))
+    return rows.join(extra, F.col("_row.number") == F.col("extra"), "left_anti").drop("_row")

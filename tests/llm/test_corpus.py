@@ -99,7 +99,18 @@ def test_similar_texts(spark):
     assert of[6].group_id == 5 and of[5].n_links == of[6].n_links == 1
     assert of[1].n_links == 0 and of[8].n_links == 0
     kept = [r.doc_id for r in near_duplicates.drop_near_duplicates(documents(spark)).collect()]
-    assert 5 in kept and 6 not in kept and 4 not in kept and kept.count(None) == 2
+    assert 5 in kept and 6 not in kept and 4 not in kept and kept.count(7) == 1 and 8 not in kept
+    assert kept.count(None) == 1  # the other one repeats the empty text of 7
+
+
+def test_rows_are_dropped_by_their_own_text(spark):
+    copied, clean = words(60, 41), words(60, 42)
+    rows = [(1, copied), (1, copied), (None, copied), (2, copied), (2, clean), (None, words(60, 43))]
+    kept = near_duplicates.drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("1", copied), ("2", clean), ("None", rows[-1][1])])
+    items = spark.createDataFrame([(1, copied)], "item_id int, text string")
+    kept = decontaminate.drop_contaminated(documents(spark, rows), items).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("2", clean), ("None", rows[-1][1])])
 
 
 def test_common_labels_are_compared_in_parts(spark):
