@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.llm import (
-    decontaminate, main_text, near_duplicates, nearest_vectors, personal_data, quality_votes, repeated_passages, source_mix,
-    token_counts, toxicity)
+    decontaminate, main_text, near_duplicates, nearest_vectors, personal_data, quality_votes, repeated_passages,
+    shared_lines, source_mix, token_counts, toxicity)
 from riskpanel.llm.common import held_out, read
 
 
@@ -78,3 +78,28 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing all repeated strings of 400 bytes takes from every document."""
     return repeated_passages.remove_repeats(read(spark, data_dir, "documents"), keep_text=False)
+
+
+def shared_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing the lines of five or more documents takes from every document but the last that holds them."""
+    kept = shared_lines.drop_shared_lines(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+# Reference SQL (DuckDB) of the shared line job.
+SHARED_LINES_SQL = r"""
+with lines as (
+  select doc_id, unnest(string_split(coalesce(text, ''), chr(10))) as line,
+         generate_subscripts(string_split(coalesce(text, ''), chr(10)), 1) as number
+  from documents),
+keyed as (
+  select *, translate(trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as key
+  from lines),
+shared as (
+  select key, max(doc_id) as keeper from keyed where length(key) >= 40
+  group by key having count(distinct doc_id) >= 5)
+select doc_id, count(*) as n_lines, count(*) filter (where keeper <> doc_id) as n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) order by number) filter (where keeper is null or keeper = doc_id), '')) as kept_sha256
+from keyed left join shared using (key) group by doc_id
+"""
