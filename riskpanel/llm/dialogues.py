@@ -31,6 +31,8 @@ NEXT_ROLE = {EMPTY: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER}
 ROLES = {USER: "user", ASSISTANT: "assistant"}
 # States within reach of inserted turns, by their number; more would only go in circles.
 INSERTED = {EMPTY: (EMPTY, USER, ASSISTANT), SYSTEM: (SYSTEM, USER, ASSISTANT), USER: (USER, ASSISTANT), ASSISTANT: (ASSISTANT, USER)}
+# Whatever a way can still become, the cheapest one can match for this much: two inserted turns and one deleted.
+HOPELESS = 2 * INSERT + DELETE
 HELD_ROWS = 5000
 HELD_TEXT = 16 << 20
 
@@ -64,7 +66,8 @@ def _step(ways: tuple[tuple[int, int], ...], initial: str, forced: bool, truncat
                 way = (cost + n * INSERT + price, order, "I" * n + edit)
                 if after not in best or way < best[after]:
                     best[after] = way
-    found = sorted((order, added, state, cost) for state, (cost, order, added) in best.items())
+    limit = min(way[0] for way in best.values()) + HOPELESS
+    found = sorted((order, added, state, cost) for state, (cost, order, added) in best.items() if cost <= limit)
     return tuple((state, cost, order, added) for order, added, state, cost in found)
 
 
