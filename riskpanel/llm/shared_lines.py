@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.llm.common import slices
-from riskpanel.session import run_folder, ship_package
+from riskpanel.session import ensure_checkpoint_dir, run_folder, ship_package
 
 WHITE = " \t\n\v\f\r"
 SEGMENT_BITS = 1 << 16
@@ -154,6 +154,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     spark = docs.sparkSession
     ship_package(spark)
+    ensure_checkpoint_dir(spark)
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
@@ -171,8 +172,11 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     tested = spark.read.parquet(folder)
     lines = tested.select("row", "id", F.explode("lines").alias("line")).select("row", "id", "line.*")
     shared = lines.where("first").groupBy("digest").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(
-        F.col("n") >= least_docs)
-    gone = lines.join(shared, "digest").where(~F.col("id").eqNullSafe(F.col("keeper"))).groupBy("row").agg(
+        F.col("n") >= least_docs).checkpoint()
+    # A line with a thousandth of all rows is one of a thousand at most: these go to the rows, not the rows to them.
+    common = F.broadcast(shared.where(F.col("n") * 1000 >= lines.count()))
+    met = lines.join(common, "digest").union(lines.join(common, "digest", "left_anti").join(shared, "digest"))
+    gone = met.where(~F.col("id").eqNullSafe(F.col("keeper"))).groupBy("row").agg(
         F.collect_list("number").alias("gone"), F.count("*").alias("n_dropped"))
     suspected = tested.where(F.size("lines") > 0).select("row", "id", "text", "n_lines").join(gone, "row", "left").select(
         "id", "text", "n_lines", F.coalesce("gone", F.array().cast("array<int>")).alias("gone"),
