@@ -26,65 +26,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskpanel.operators.models import held_out_auc
-from riskpanel.session import ship_package
-
-# ---------------------------------------------------------------- tree ensembles
-
-
-@dataclass
-class Tree:
-    left: np.ndarray        # child index or -1 at a leaf
-    right: np.ndarray
-    feature: np.ndarray     # split feature or -1
-    threshold: np.ndarray   # continuous split: left when x <= threshold
-    left_categories: list   # categorical split: left when x is one of these, else None
-    value: np.ndarray       # node prediction
-    cover: np.ndarray       # training rows reaching the node
-
-
-@dataclass
-class Ensemble:
-    trees: list
-    weights: np.ndarray
-    scale: float            # log-odds = scale * sum(weight * tree output)
-    n_features: int
-
-    def raw(self, x: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(x))
-        for w, t in zip(self.weights, self.trees):
-            out += w * _predict(t, x)
-        return self.scale * out
-
-    def base_value(self) -> float:
-        return float(self.scale * sum(w * _expected(t) for w, t in zip(self.weights, self.trees)))
-
-
-def _goes_left(t: Tree, node: int, x: np.ndarray) -> np.ndarray:
-    col = x[:, t.feature[node]]
-    cats = t.left_categories[node]
-    if cats is not None:
-        return np.isin(col, cats)
-    return col <= t.threshold[node]
-
-
-def _predict(t: Tree, x: np.ndarray) -> np.ndarray:
-    node = np.zeros(len(x), dtype=int)
-    for _ in range(64):
-        inner = t.left[node] >= 0
-        if not inner.any():
-            break
-        for n in np.unique(node[inner]):
-            rows = np.where(node == n)[0]
-            left = _goes_left(t, n, x[rows])
-            node[rows] = np.where(left, t.left[n], t.right[n])
-    return t.value[node]
-
-
-def _expected(t: Tree) -> float:
-    leaves = np.where(t.left < 0)[0]
-    return float((t.value[leaves] * t.cover[leaves]).sum() / t.cover[0])
-
+from riskpanel.operators.boosting import area_under_curve
+from riskpanel.operators.models import held_out_auc, score
+from riskpanel.operators.trees import Ensemble, Tree, goes_left
+from riskpanel.session import ensure_checkpoint_dir, ship_package
 
 def ensemble_from_nodes(nodes: pd.DataFrame, weights: Sequence[float], n_features: int,
                         scale: float = 2.0) -> Ensemble:
@@ -198,7 +143,7 @@ def attributions(ens: Ensemble, tables: list[LeafTable], x: np.ndarray) -> np.nd
         for k, conds in enumerate(lt.conditions):
             ok = np.ones(len(x), dtype=bool)
             for node, went_left in conds:
-                left = _goes_left(t, node, x)
+                left = goes_left(t, node, x)
                 ok &= left if went_left else ~left
             pattern |= ok.astype(int) << k
         phi[:, lt.features] += lt.table[pattern]
@@ -285,36 +230,33 @@ def worked_examples(attrs: DataFrame, exemplars: DataFrame, top: int = 9, unit:
     return base.unionByName(tops).unionByName(rest).orderBy("which", "line")
 
 
-def permutation_importance(model, rows: DataFrame, features: Sequence[str], numeric: Sequence[str],
-                           repeats: int = 5, seed: int = 42, unit: str = "id_aluno",
+def permutation_importance(model, rows: DataFrame, features: Sequence[str], repeats: int = 5, seed: int = 42, unit: str = "id_aluno",
                            label: str = "label") -> DataFrame:
     """Mean and population spread of the AUC drop when one raw feature is shuffled.
 
     Each (feature, repeat) pairs the rows in their base order with the rows in a
     seeded shuffled order; the values of that feature move along those pairs.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     base_order = F.md5(F.concat(F.lit(f"{seed}:"), F.col(unit).cast("string")))
-    base = rows.withColumn("_pos", F.row_number().over(Window.orderBy(base_order, unit)) - 1)
-    grid = F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.lit(k).alias("k"))
-                               for f in features for k in range(1, repeats + 1)])).alias("fk")
-    copies = base.select("*", grid).select("*", "fk.f", "fk.k").drop("fk")
-    shuffle_key = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("f"), F.col("k").cast("string"), F.col(unit).cast("string")))
-    copies = copies.withColumn("_spos", F.row_number().over(Window.partitionBy("f", "k").orderBy(shuffle_key, unit)) - 1)
-    as_text = {c: F.col(c).cast("string") for c in features}
-    donors = copies.select("f", "k", F.col("_spos").alias("_pos"),
-                           F.coalesce(*[F.when(F.col("f") == c, as_text[c]) for c in features]).alias("_donor"),
-                           F.coalesce(*[F.when(F.col("f") == c, F.col(c).isNull()) for c in features]).alias("_donor_null"))
-    swapped = copies.join(donors, ["f", "k", "_pos"])
-    replaced = {}
-    for c in features:
-        kind = "double" if c in numeric else "string"
-        donor = F.when(~F.col("_donor_null"), F.col("_donor").cast(kind))
-        replaced[c] = F.when(F.col("f") == c, donor).otherwise(F.col(c).cast(kind) if c in numeric else F.col(c))
-    permuted = swapped.withColumns(replaced)
-    from riskpanel.operators.models import score
+    base = rows.select(unit, label, *features).withColumn(
+        "_pos", F.row_number().over(Window.orderBy(base_order, unit)) - 1).checkpoint()
+    grid = F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.lit(k).alias("k"), F.col(f).cast("string").alias("donor"))
+                               for f in features for k in range(1, repeats + 1)])).alias("g")
+    order = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("f"), F.col("k").cast("string"), F.col(unit).cast("string")))
+    # Only the moved values are shuffled; the sample itself, whose size is a parameter, goes to them.
+    donors = base.select(unit, grid).select(unit, "g.*").withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("f", "k").orderBy(order, unit)) - 1).drop(unit)
+    permuted = donors.join(F.broadcast(base), "_pos").withColumns(
+        {c: F.when(F.col("f") == c, F.col("donor").cast(base.schema[c].dataType)).otherwise(F.col(c)) for c in features})
     scored = score(model, permuted, ["f", "k", label], "prob")
-    baseline = held_out_auc(score(model, rows, [label], "prob"), []).first()["auc"]
-    drops = held_out_auc(scored, ["f", "k"]).withColumn("drop", F.lit(baseline) - F.col("auc"))
+    baseline = held_out_auc(score(model, base, [label], "prob"), []).first()["auc"]
+
+    def auc(copy: pd.DataFrame) -> pd.DataFrame:  # one shuffled copy of the sample
+        area = area_under_curve(copy["prob"].to_numpy(), np.ones(len(copy)), copy[label].to_numpy())
+        return pd.DataFrame({"f": copy["f"].iloc[:1], "auc": [area]})
+
+    drops = scored.groupBy("f", "k").applyInPandas(auc, "f string, auc double").withColumn("drop", F.lit(baseline) - F.col("auc"))
     return (drops.groupBy(F.col("f").alias("feature"))
             .agg(F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std"))
             .orderBy(F.col("importance_mean").desc(), "feature"))

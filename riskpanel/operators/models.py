@@ -11,14 +11,17 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskpanel.operators.boosting import Boosting, CountedTrees, Forest, counted_vectors, search
 from riskpanel.operators.evaluate import metric_columns, prepare, score_table
-from riskpanel.operators.features import model_pipeline
+from riskpanel.operators.features import model_pipeline, preprocessing_stages
 from riskpanel.operators.joins import checked_dimension
 from riskpanel.session import ensure_checkpoint_dir
 from riskpanel.spec import FeatureSpec
@@ -54,20 +57,13 @@ def logistic_regression(n_train: int, C: float = 1.0) -> LogisticRegression:
 
 
 def random_forest(seed: int = 42, num_trees: int = 200, max_depth: int = 16, min_rows: int = 20,
-                  row_share: float = 0.5) -> RandomForestClassifier:
-    # Deep trees: cache each row's node id and split more nodes per pass over the data.
-    return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=min_rows,
-                                  subsamplingRate=row_share, featureSubsetStrategy="sqrt", seed=seed,
-                                  cacheNodeIds=True, maxMemoryInMB=2048, checkpointInterval=10)
+                  row_share: float = 0.5) -> CountedTrees:
+    return CountedTrees(Forest(num_trees, max_depth, min_rows, row_share, seed))
 
 
-def boosted_trees(seed: int = 42, rounds: int = 400, learning_rate: float = 0.08, max_depth: int = 6,
-                  min_rows: int = 20, row_share: float = 1.0, column_share: float = 1.0) -> GBTClassifier:
+def boosted_trees(**settings) -> CountedTrees:
     """Log-loss gradient boosting; depth 6 stands for trees of up to 63 leaves."""
-    strategy = "all" if column_share >= 1.0 else str(column_share)
-    return GBTClassifier(maxIter=rounds, stepSize=learning_rate, maxDepth=max_depth,
-                         minInstancesPerNode=min_rows, subsamplingRate=row_share,
-                         featureSubsetStrategy=strategy, seed=seed, lossType="logistic")
+    return CountedTrees(Boosting(**settings))
 
 
 def fit(estimator, train: DataFrame, spec: FeatureSpec = FeatureSpec(), scale: bool = False):
@@ -95,8 +91,6 @@ def group_sizes(units: DataFrame, group: str, label: str | None = None) -> DataF
     return units.groupBy(group).agg(*aggs)
 
 
-
-
 def _deal(sizes: DataFrame, order: list, k: int) -> DataFrame:
     """Deal groups to k folds back and forth (0..k-1, k-1..0, ...) in the given order.
 
@@ -192,8 +186,6 @@ def cross_validate(rows: DataFrame, folds: DataFrame, candidates: dict[str, Call
     ``parallelism``); the held-out predictions of all fits are then stacked and measured
     in one grouped query.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     with_fold = rows.join(checked_dimension(folds.select(group, "fold"), [group], "folds"), group, "inner")
     with_fold = sized(with_fold).persist()
 
@@ -222,6 +214,28 @@ def cross_validate(rows: DataFrame, folds: DataFrame, candidates: dict[str, Call
     return held_out_auc(scored, ["model", "fold"])
 
 
+def search_boosting(rows: DataFrame, folds: DataFrame, settings: Sequence[Boosting], spec: FeatureSpec = FeatureSpec(),
+                    k: int = 3, group: str = "id_municipio") -> DataFrame:
+    """(model, fold, auc) of boosted-tree settings, each named by its place in the list.
+
+    Preprocessing is learned once for each fold, on its training rows, and all settings on
+    all folds are fitted in one job.
+    """
+    spec.validate()
+    ensure_checkpoint_dir(rows.sparkSession)
+    with_fold = rows.join(checked_dimension(folds.select(group, "fold"), [group], "folds"), group, "inner").persist()
+
+    def prepared(f: int) -> tuple[DataFrame, DataFrame]:
+        stages = preprocessing_stages(spec.numeric, spec.categorical, scale=False)
+        ready = Pipeline(stages=stages).fit(with_fold.where(F.col("fold") != f)).transform(with_fold)
+        counted = counted_vectors(ready.withColumn("held", F.col("fold") == f), by=["held"]).checkpoint()
+        return counted.where(~F.col("held")).drop("held"), counted.where("held").drop("held")
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        pairs = list(pool.map(prepared, range(k)))
+    return search(pairs, settings).select(F.col("trial").cast("string").alias("model"), "fold", "auc")
+
+
 def summarize_folds(fold_auc: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """Mean and population standard deviation of the fold scores."""
     return fold_auc.groupBy(*by).agg(F.avg("auc").alias("auc_mean"), F.stddev_pop("auc").alias("auc_std"))

@@ -1,18 +1,20 @@
 """Modelling jobs: feature preparation, candidate models, validation and scoring.
 
 The panel is written once per run to the shared work folder and read back, which cuts
-the lineage before the iterative MLlib fits (they re-read their input many times).
+the lineage before the fits, which read their input several times.
 """
 
 from __future__ import annotations
 
 import random
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.operators import features as feat
 from riskpanel.operators import models as M
+from riskpanel.operators.boosting import Boosting
 from riskpanel.operators.pupils import present_pupils as _present
 from riskpanel.operators.dimensions import previous_outcome
 from riskpanel.operators.joins import left_enrich
@@ -159,7 +161,6 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Save a fitted boosted-tree pipeline, reload it, and score 2024 with both."""
-    from pyspark.ml import PipelineModel
     model, test, before = _fit_and_score(spark, data_dir, lambda n: M.boosted_trees(**BOOSTED_DEFAULTS),
                                          keep=("id_aluno",))
     target = path or run_folder(spark, "model")
@@ -209,22 +210,78 @@ def draw_settings(n: int = 12, seed: int = 42) -> list[dict]:
     return out
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, n_settings: int = 12) -> DataFrame:
-    """Random search of boosted-tree settings by mean grouped held-out AUC; no refit."""
-    _, rows, folds = _cv_rows(spark, data_dir)
-    settings = draw_settings(n_settings)
-    candidates = {str(i): (lambda n, s=s: M.boosted_trees(**s)) for i, s in enumerate(settings)}
-    fold_auc = M.cross_validate(rows, folds, candidates, SPEC, parallelism=6)
+SETTING_COLUMNS = ("trial int, n_trees int, learning_rate double, max_depth int, min_rows_per_leaf int, row_share double, "
+                   "column_share double, auc_mean double, chosen boolean")
+
+
+def _search(spark, rows, folds, n_settings, rounds=None):
+    """(table of the tried settings, chosen setting) of a random search on grouped folds."""
+    settings = [s | ({"rounds": rounds} if rounds else {}) for s in draw_settings(n_settings)]
+    fold_auc = M.search_boosting(rows, folds, [Boosting(**s) for s in settings], SPEC)
     summary = {r.model: r.auc_mean for r in M.summarize_folds(fold_auc).collect()}
     best = max(range(len(settings)), key=lambda i: (summary.get(str(i)) or float("-inf"), -i))
     out = [(i, s["rounds"], float(s["learning_rate"]), s["max_depth"], s["min_rows"], float(s["row_share"]),
             float(s["column_share"]), summary.get(str(i)), i == best) for i, s in enumerate(settings)]
-    return spark.createDataFrame(out, "trial int, n_trees int, learning_rate double, max_depth int, "
-                                      "min_rows_per_leaf int, row_share double, column_share double, "
-                                      "auc_mean double, chosen boolean")
+    return spark.createDataFrame(out, SETTING_COLUMNS), settings[best]
+
+
+def _search_report(tried: DataFrame) -> DataFrame:
+    """One row: the tried settings in order, and the chosen one."""
+    setting = F.struct(*[c for c in tried.columns if c != "chosen"])
+    return tried.agg(F.sort_array(F.collect_list(setting)).alias("tried"), F.first(F.when(F.col("chosen"), setting), True).alias("chosen"))
+
+
+def tune_boosted_trees(spark: SparkSession, data_dir: str, n_settings: int = 12, out_dir: str | None = None,
+                       rounds: int | None = None) -> DataFrame:
+    """Random search of boosted-tree settings by mean grouped held-out AUC; no refit.
+
+    The tried settings and the chosen one are written as JSON under ``out_dir``. ``rounds``
+    replaces the drawn numbers of rounds.
+    """
+    from riskpanel.operators import evaluate as E
+    _, rows, folds = _cv_rows(spark, data_dir)
+    tried, _ = _search(spark, rows, folds, n_settings, rounds)
+    E.write_report(_search_report(tried), f"{out_dir or run_folder(spark, 'tuning')}/metrics")
+    return tried
+
+
+def _year_metrics(predictions: DataFrame) -> dict[str, DataFrame]:
+    from riskpanel.operators import evaluate as E
+    return {split: E.metric_panel(predictions.where(F.col("ano") == year), "alfabetizado", "prob_alfabetizado", "peso_aluno")
+            for split, year in (("train", TRAIN_YEAR), ("test", TEST_YEAR))}
+
+
+def _save_and_score(spark, panel, estimator, out, scale=False) -> DataFrame:
+    """Fit on all labelled rows of 2023, save the pipeline and write the predictions for both years."""
+    train = M.sized(M.labelled(panel, TRAIN_YEAR)).persist()
+    make = estimator if callable(estimator) else lambda n: estimator
+    M.fit(make(train.count()), train, SPEC, scale=scale).write().overwrite().save(f"{out}/model")
+    train.unpersist()
+    preds = M.score(PipelineModel.load(f"{out}/model"), panel.where(F.col("alfabetizado").isNotNull()), PRED_KEYS)
+    preds.write.mode("overwrite").partitionBy("ano").parquet(f"{out}/predictions")
+    return read_by_year(spark, f"{out}/predictions")
+
+
+def train_tuned_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_settings: int = 12,
+                      rounds: int | None = None) -> DataFrame:
+    """Search boosted-tree settings on 2023, refit the chosen one on all of 2023, and score 2024.
+
+    Writes, under ``out_dir``, the pipeline, the predictions and a JSON report with the tried
+    settings, the chosen one and the metrics of both years.
+    """
+    from riskpanel.operators import evaluate as E
+    out = out_dir or run_folder(spark, "tuned")
+    panel, rows, folds = _cv_rows(spark, data_dir)
+    tried, chosen = _search(spark, rows, folds, n_settings, rounds)
+    written = _save_and_score(spark, panel, M.boosted_trees(**chosen), out)
+    report = E.nested_report(_year_metrics(written))
+    E.write_report(report.withColumn("k", F.lit(1)).join(F.broadcast(_search_report(tried).withColumn("k", F.lit(1))), "k").drop("k"),
+                   f"{out}/metrics")
+    return written.where(F.col("ano") == TEST_YEAR).select(*PRED_KEYS, "prob_alfabetizado")
 
 
-def train_score_temporal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_score_temporal(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         candidates: dict | None = None) -> DataFrame:
     """Choose a model by grouped cross-validation on 2023, refit it on all of 2023
     (unweighted) and score every labelled 2024 pupil out of time.
 
@@ -234,29 +291,34 @@ def train_score_temporal(spark: SparkSession, data_dir: str, out_dir: str | None
     from riskpanel.operators import evaluate as E
     out = out_dir or run_folder(spark, "training")
     panel, rows, folds = _cv_rows(spark, data_dir)
-    candidates = candidate_models()
+    candidates = candidates or candidate_models()
     cv = M.summarize_folds(M.cross_validate(rows, folds, candidates, SPEC, scale_for=["logistic_regression"],
                                             parallelism=6))
     cv.write.mode("overwrite").parquet(f"{out}/cv_auc")
     ranked = [r.model for r in spark.read.parquet(f"{out}/cv_auc").orderBy(F.col("auc_mean").desc_nulls_last(), "model").collect()]
     chosen = next(m for m in ranked if m != "majority_baseline")
-    train = M.sized(M.labelled(panel, TRAIN_YEAR)).persist()
-    model = M.fit(candidates[chosen](train.count()), train, SPEC, scale=chosen == "logistic_regression")
-    model.write().overwrite().save(f"{out}/model")
-    preds = M.score(model, panel.where(F.col("alfabetizado").isNotNull()), PRED_KEYS)
-    preds.write.mode("overwrite").partitionBy("ano").parquet(f"{out}/predictions")
-    written = read_by_year(spark, f"{out}/predictions")
-    panels = {split: E.metric_panel(written.where(F.col("ano") == year), "alfabetizado", "prob_alfabetizado", "peso_aluno")
-              for split, year in (("train", TRAIN_YEAR), ("test", TEST_YEAR))}
-    E.write_report(E.nested_report(panels), f"{out}/metrics")
+    written = _save_and_score(spark, panel, candidates[chosen], out, scale=chosen == "logistic_regression")
+    E.write_report(E.nested_report(_year_metrics(written)), f"{out}/metrics")
     print(f"training outputs in {out}; chosen model: {chosen}")
     return written.where(F.col("ano") == TEST_YEAR).select(*PRED_KEYS, "prob_alfabetizado")
 
 
+_TRAINED: dict = {}
+
+
+def trained_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where ``train_score_temporal`` saved its outputs for ``data_dir``; it runs once in a session."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _TRAINED:
+        out = run_folder(spark, "training")
+        train_score_temporal(spark, data_dir, out)
+        _TRAINED[key] = out
+    return _TRAINED[key]
+
+
 def score_year(spark: SparkSession, panel: DataFrame, model_path: str, year: int, out_path: str) -> DataFrame:
     """Score every panel row of ``year`` with a saved pipeline (labels carried, unused) and
     replace only that year's partition of the predictions table."""
-    from pyspark.ml import PipelineModel
     model = PipelineModel.load(model_path)
     rows = panel.where(F.col("ano") == year)
     preds = M.score(model, rows, PRED_KEYS)
@@ -267,15 +329,9 @@ def score_year(spark: SparkSession, panel: DataFrame, model_path: str, year: int
 
 def score_batch(spark: SparkSession, data_dir: str, year: int = TEST_YEAR, model_path: str | None = None,
                 out_path: str | None = None) -> DataFrame:
-    """Score a new assessment year with a saved pipeline. Without ``model_path`` the
-    pipeline is first trained and saved by ``train_score_temporal``'s refit step."""
-    panel = materialized_panel(spark, data_dir)
-    if model_path is None:
-        folder = run_folder(spark, "model")
-        train = M.sized(M.labelled(panel, TRAIN_YEAR)).persist()
-        M.fit(M.boosted_trees(**BOOSTED_DEFAULTS), train, SPEC).write().overwrite().save(folder)
-        model_path = folder
-    return score_year(spark, panel, model_path, year, out_path or run_folder(spark, "predictions"))
+    """Score a new assessment year with a saved pipeline, by default that of ``train_score_temporal``."""
+    path = model_path or f"{trained_folder(spark, data_dir)}/model"
+    return score_year(spark, materialized_panel(spark, data_dir), path, year, out_path or run_folder(spark, "predictions"))
 
 
 def history_ablation(spark: SparkSession, data_dir: str, budget: int = 600_000) -> DataFrame:

@@ -35,7 +35,7 @@ def brute_force(ens, x):
             return t.value[node]
         f = t.feature[node]
         if f in S:
-            left = X._goes_left(t, node, x[None, :])[0]
+            left = X.goes_left(t, node, x[None, :])[0]
             return cond(t, t.left[node] if left else t.right[node], S)
         l, r = t.left[node], t.right[node]
         return (t.cover[l] * cond(t, l, S) + t.cover[r] * cond(t, r, S)) / t.cover[node]
