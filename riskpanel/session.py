@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,6 +74,7 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 SHIPPED_CONF = "riskpanel.pyfiles.shipped"
+_SHIPPING = threading.Lock()  # models are fitted from several threads
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -82,6 +84,11 @@ def ship_package(spark: SparkSession) -> None:
     written once per session to a new folder under the work folder; when that folder is not
     on a local file system, the package is expected to be shipped with ``--py-files``.
     """
+    with _SHIPPING:
+        _ship(spark)
+
+
+def _ship(spark: SparkSession) -> None:
     import shutil
 
     if spark.conf.get(SHIPPED_CONF, "false") == "true":
