@@ -290,5 +290,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                      F.monotonically_increasing_id().alias("number"))).write.parquet(path)
     rows = spark.read.parquet(path)
     found = similar_texts(rows, "_row", text_col, **settings)
-    extra = found.where(F.col("_row") != F.col("group_id")).select(F.col("_row.number").alias("extra"))
-    return rows.join(extra, F.col("_row.number") == F.col("extra"), "left_anti").drop("_row")
+    extra = found.where(F.col("_row") != F.col("group_id")).select(F.col("_row.number").alias("_extra"))
+    return rows.join(extra, F.col("_row.number") == F.col("_extra"), "left_anti").drop("_row")

@@ -237,7 +237,14 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows with personal data in ``text_col`` masked; all columns and rows stay, a null text stays null."""
-    found = candidates(F.col(text_col))
-    model = fit_spans(docs.select(found.alias("candidates")))
-    return docs.withColumn(text_col, masked(F.col(text_col), accepted_spans(found, model)))
+    """The rows with personal data in ``text_col`` masked; all columns and rows stay, a null text stays null.
+
+    The candidates are found once and written with the rows, which are then read for learning and for masking.
+    """
+    from riskpanel.session import run_folder
+
+    path = run_folder(docs.sparkSession, "candidates")
+    docs.withColumn("_candidates", candidates(F.col(text_col))).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    model = fit_spans(found.select(F.col("_candidates").alias("candidates")))
+    return found.withColumn(text_col, masked(F.col(text_col), accepted_spans(F.col("_candidates"), model))).drop("_candidates")

@@ -85,7 +85,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     """Latent vectors of at most ``max_rows`` labelled texts, chosen by the hash of their id.
 
     The bound keeps what is broadcast below ``max_rows * dimensions`` numbers at any corpus
-    size. Only term counts of these texts reach the driver.
+    size. Only term counts of these texts reach the driver. Without any labelled text every
+    score is 0.5.
     """
     ship_package(docs.sparkSession)
 
@@ -97,7 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     sample = bounded_sample(docs, labels, label_col, id_col, text_col, max_rows)
     rows = sample.select("text", "label").mapInArrow(run, "label double, counts binary").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled text to learn from")
+        return Neighbours(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5]), 1)
     y = rows["label"].to_numpy()
     counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)
     order = np.lexsort((*counts[:, :8].T, counts.sum(axis=1), y))  # the same model whatever order the rows came in

@@ -25,6 +25,7 @@ GRAMS = (5, 7)
 BITS = 18
 SLICE_BYTES = 2_000_000
 FIT_TASKS = 8
+BLOCK_ROWS = 512
 
 # Terms for groups of people; a term is swapped for the next one of its line.
 IDENTITY_TERMS = (
@@ -100,16 +101,31 @@ def swapped(text: str, groups: Sequence[Sequence[str]]) -> str:
     return re.sub(r"\b(?:" + "|".join(map(re.escape, after)) + r")\b", lambda m: after[m[0].lower()], text, flags=re.I)
 
 
-def _learn(x: np.ndarray, y: np.ndarray, change: np.ndarray, ridge: float, fairness: float) -> tuple[np.ndarray, float]:
-    """Newton steps for logistic loss + ridge + fairness * squared changes of the score; no penalty on the bias."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    change = np.hstack([change, np.zeros((len(change), 1), np.float32)])
-    fixed = (fairness * change.T @ change).astype(np.float64) + np.diag([ridge] * (x.shape[1] - 1) + [1e-6])
-    w = np.zeros(x.shape[1])
+def _learn(has: np.ndarray, y: np.ndarray, change: np.ndarray, ridge: float, fairness: float) -> tuple[np.ndarray, float]:
+    """Newton steps for logistic loss + ridge + fairness * squared changes of the score; no penalty on the bias.
+
+    ``has`` holds the packed features of each text and ``change`` those that swapping groups adds
+    (1) or removes (-1). Only blocks of texts are unpacked, so that memory does not grow with them.
+    """
+    width = change.shape[1] + 1
+
+    def blocks() -> Iterator[tuple[slice, np.ndarray]]:
+        for start in range(0, len(has), BLOCK_ROWS):
+            x = np.ones((len(has[start:start + BLOCK_ROWS]), width), np.float32)
+            x[:, :-1] = np.unpackbits(has[start:start + BLOCK_ROWS], axis=1, count=width - 1)
+            yield slice(start, start + BLOCK_ROWS), x
+
+    fixed = np.diag([ridge] * (width - 1) + [1e-6])
+    for start in range(0, len(change), BLOCK_ROWS):
+        part = change[start:start + BLOCK_ROWS].astype(np.float32)
+        fixed[:-1, :-1] += fairness * (part.T @ part)
+    w = np.zeros(width)
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + fixed @ w
-        bend = (x * (p * (1 - p))[:, None].astype(np.float32)).T @ x + fixed
+        slope, bend = fixed @ w, fixed.copy()
+        for rows, x in blocks():
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            slope += (p - y[rows]) @ x
+            bend += (x * (p * (1 - p))[:, None].astype(np.float32)).T @ x
         step = np.linalg.solve(bend, slope)
         w -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-4:
@@ -123,7 +139,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     """Train on at most ``max_rows`` labelled texts, chosen by the hash of their id.
 
     The bound keeps the training matrix (``max_rows * features``) on one machine whatever
-    the size of the corpus. Texts stay on the executors; the driver gets counts of n-grams
+    the size of the corpus. Without any labelled text nothing counts as toxic: every score is
+    next to 0. Texts stay on the executors; the driver gets counts of n-grams
     and the numbers of the features that each text has.
     """
     spark = docs.sparkSession
@@ -145,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
 
     totals = dict(sample.groupBy((F.col("label") > 0.5).cast("int")).count().collect())
     if not totals:
-        raise ValueError("no labelled text to learn from")
+        return Classifier(np.full(1 << BITS, -1, np.int32), np.zeros(1), -30.0)
     parts = sample.select("text", "label").mapInArrow(count, "code int, other int, toxic int")
     grams_seen = parts.groupBy("code").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow()
     seen = np.zeros((2, 1 << BITS), np.int64)
@@ -170,10 +187,10 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
 
     schema = f"id {sample.schema['id'].dataType.simpleString()}, label double, has binary, swapped_has binary"
     rows = sample.select("text", "label", "id").mapInArrow(describe, schema).orderBy("id").toArrow()
-    has, other = (np.unpackbits(np.frombuffer(b"".join(rows[c].to_pylist()), np.uint8).reshape(rows.num_rows, -1),
-                                axis=1, count=len(chosen)).astype(np.float32) for c in ("has", "swapped_has"))
-    change = other - has
-    weights, bias = _learn(has, (rows["label"].to_numpy() > 0.5).astype(np.float64), change[change.any(axis=1)], ridge, fairness)
+    has, other = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint8).reshape(rows.num_rows, -1) for c in ("has", "swapped_has"))
+    named = (has != other).any(axis=1)
+    before, after = (np.unpackbits(x[named], axis=1, count=len(chosen)).view(np.int8) for x in (has, other))
+    weights, bias = _learn(has, (rows["label"].to_numpy() > 0.5).astype(np.float64), after - before, ridge, fairness)
     return Classifier(number, weights, bias)
 
 

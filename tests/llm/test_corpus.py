@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskpanel.llm import (
@@ -219,8 +220,41 @@ def test_empty_tables(spark):
         assert result.count() == 0
 
 
-def test_pipeline_stages_keep_the_columns(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(300)
-    for _, stage in corpus_pipeline.STAGES[1:-1]:
-        assert stage(spark, docs, folder).columns == docs.columns
+def test_penalty_makes_scores_blind_to_groups(spark):
+    """Made-up texts in which toxic ones happen to name one group more often than the other."""
+    rng = random.Random(5)
+    rows = [(i, f"{words(20, i)} the {'women' if (i % 2 == 0) == (rng.random() < 0.9) else 'men'} {'are vile' * (i % 2 == 0)}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(400)], "doc_id long, toxic int")
+    import pyarrow as pa
+    pairs = [pa.array([f"{words(20, i)} the {group} went home" for i in range(500, 560)]) for group in ("women", "men")]
+
+    def change(fairness):
+        model = toxicity.fit(docs, labels, "toxic", fairness=fairness)
+        return float(np.abs(model.score(pairs[0]) - model.score(pairs[1])).mean())
+
+    assert change(100.0) < 0.3 * change(0.0)
+
+
+def test_without_labels_nothing_is_judged(spark):
+    labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    docs = documents(spark)
+    assert all(r.score < 0.01 for r in toxicity.score_toxicity(docs, toxicity.fit(docs, labels, "toxic")).collect())
+    assert all(r.score == 0.5 for r in quality_votes.score_quality(docs, quality_votes.fit(docs, labels, "quality")).collect())
+
+
+def test_pipeline_stages_on_odd_rows(spark, tmp_path):
+    """Repeated ids and columns named like those that stages add; all stages but the last keep the columns."""
+    rows = TEXTS + [(70, words(20, 71)), (70, words(200, 72))]
+    docs = documents(spark, rows).withColumns({c: F.lit(1) for c in ("n_words", "extra", "label", "size", "taken", "score")})
+    labels = spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int")
+    for name, table in {"documents": docs, "labels": labels, "benchmark": spark.createDataFrame([(1, ITEM)], "item_id int, text string")}.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    folder, columns = str(tmp_path), docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, folder).columns == columns
+    mixed = corpus_pipeline.run(spark, folder).collect()
+    assert {r.n_words for r in mixed if r.doc_id == 70} == {20, 200}
+    assert all(0 < r.n_words_taken <= 3 * r.n_words for r in mixed) and 10 not in {r.doc_id for r in mixed}
+    masked = corpus_pipeline.mask_private(spark, docs, folder).where("doc_id = 12").first()
+    assert (masked.text, masked.n_chars) == ("mail <email> now", 16)
