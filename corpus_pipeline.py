@@ -19,7 +19,10 @@ TOXIC = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove documents that the classifier, trained on the labelled ones, holds to be toxic."""
+    """Remove documents that the classifier, trained on the labelled ones, holds to be toxic.
+
+    Each row is judged by its own text; null and empty texts stay, and so does everything if there are no labels.
+    """
     model = toxicity.fit(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), "toxic")
     scored = toxicity.score_toxicity(docs, model, score_col="_toxicity")
     return scored.where(F.col("_toxicity") < TOXIC).drop("_toxicity")
@@ -36,7 +39,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask personal data and bring the stated length in line with the text."""
+    """Mask personal data and bring the stated length in line with the text; rows are independent, null texts stay null."""
     masked = personal_data.mask_personal_data(docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -44,10 +47,17 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mixture, each with its size and the words taken of it, repeats counted."""
-    taken = source_mix.words_taken(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(
-        F.max("size").alias("n_words"), F.sum("taken").alias("n_words_taken")).where("n_words_taken > 0")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).drop("taken_id")
+    """The documents of the mixture, each once, with its words and how many of them the mixture takes.
+
+    A reader brings the sources to their shares by weighting or repeating a document
+    ``n_words_taken / n_words`` times. Equal rows (id and text) share evenly what is taken of
+    them; null and empty texts are never taken. Columns named like the two new ones are replaced.
+    """
+    key = F.struct("doc_id", F.md5(F.coalesce("text", F.lit(""))))
+    taken = source_mix.words_taken(docs.withColumn("_key", key), id_col="_key").groupBy(F.col("_key").alias("_taken")).agg(
+        F.max("size").alias("_size"), F.ceil(F.sum("taken") / F.count("*")).alias("_words")).where("_words > 0")
+    return docs.join(taken, key.eqNullSafe(F.col("_taken"))).withColumns(
+        {"n_words": F.col("_size"), "n_words_taken": F.col("_words")}).drop("_taken", "_size", "_words")
 
 
 STAGES = [
