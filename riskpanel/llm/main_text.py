@@ -44,6 +44,10 @@ FURNITURE_NAMES = frozenset(
     "masthead comment comments respond discussion disqus share sharing social related recommended newsletter "
     "subscribe subscription popup modal overlay widget widgets pagination pager toolbar complementary contentinfo "
     "search login".split())
+# Words that say nothing of the content; with them a name of a side element stays one, such as related-posts.
+PLAIN_NAMES = frozenset(
+    "area article articles bar block box button buttons container content form hidden icons inner inline item items link "
+    "links list post posts row section stories unit wrap wrapper".split()) | {""}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 THRESHOLD = 0.4
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -53,7 +57,9 @@ class _Page:
     """Elements of a page as parallel lists, and its blocks of text in page order."""
 
     def __init__(self, source: str, by_name: bool):
-        self.parent, self.tag, self.path, self.furniture = [-1], [""], [""], [False]
+        self.parent, self.tag, self.path, self.furniture = [-1], [""], [0], [False]
+        self.in_article, self.in_heading = [False], [False]
+        self.paths: dict[tuple[int, str, tuple[str, ...]], int] = {}
         self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
         self.by_name = by_name
         self.stack = [0]
@@ -96,33 +102,38 @@ class _Page:
         if name in VOID:
             return
         above = self.stack[-1]
-        words = self.names(attributes) if attributes and self.by_name else ()
+        inside = self.in_article[above]
+        words = self.names(attributes, inside) if attributes and self.by_name else ()
         self.parent.append(above)
         self.tag.append(name)
-        self.path.append(f"{self.path[above]}/{'.'.join((name, *words))}")
-        self.furniture.append(self.furniture[above] or self.is_furniture(name, words))
+        self.path.append(self.paths.setdefault((self.path[above], name, words), len(self.paths) + 1))
+        self.furniture.append(self.furniture[above] or self.is_furniture(name, words, inside))
+        self.in_article.append(inside or name in ("article", "main"))
+        self.in_heading.append(self.in_heading[above] or name in HEADINGS)
         self.stack.append(len(self.tag) - 1)
         if name in BLOCKS:
             self.block = self.stack[-1]
 
-    def names(self, attributes: str) -> tuple[str, ...]:
+    def names(self, attributes: str, inside: bool) -> tuple[str, ...]:
+        """Class names and ids; inside an article ids do not count, since they often repeat the words of a heading."""
         words = []
         for key, *values in NAMING.findall(attributes):
             value = "".join(values).lower()
             if key.lower() == "hidden" or key.lower() == "style" and re.search(r"display\s*:\s*none", value):
                 words.append("hidden")
-            elif key.lower() != "style":
+            elif key.lower() != "style" and not (inside and key.lower() == "id"):
                 words += value.split()
         return tuple(words)
 
-    def is_furniture(self, name: str, words: Sequence[str]) -> bool:
-        inside = any(self.tag[e] in ("article", "main") for e in self.stack)
+    def is_furniture(self, name: str, words: Sequence[str], inside: bool) -> bool:
         if name in FURNITURE_TAGS or name == "header" and not inside:
             return True
         if name in ("html", "body", "article", "main") and not any(w.startswith("comment") for w in words):
             return False
         for word in words:
             parts = re.split(r"[^a-z]+", word)
+            if inside and not FURNITURE_NAMES.union(PLAIN_NAMES).issuperset(parts):
+                continue  # such as related-work: a section of the article
             if word == "hidden" or FURNITURE_NAMES.intersection(parts) and not {"no", "has", "with"}.intersection(parts):
                 return True
             if not inside and parts[-1] == "header":
@@ -148,13 +159,13 @@ class _Page:
         if name in BLOCKS:
             self.block = self.stack[-1]
 
-    def above(self, element: int) -> list[int]:
-        """The element and all around it, innermost first."""
-        chain = []
-        while element >= 0:
-            chain.append(element)
-            element = self.parent[element]
-        return chain
+    def parts(self, place: int) -> list[int]:
+        """For each element the child of ``place`` that holds it, ``place`` for itself, or -1 outside."""
+        part = [-1] * len(self.tag)
+        part[place] = place
+        for e in range(place + 1, len(self.tag)):
+            part[e] = e if self.parent[e] == place else part[self.parent[e]]
+        return part
 
 
 def _smooth(xs: list[float]) -> list[float]:
@@ -186,25 +197,20 @@ def _article(page: _Page) -> list[int]:
     if not blocks:
         return []
     content = _content_blocks(page, blocks)
-    size = {b: sum(len(part) for _, part in page.blocks[b][1]) for b in content}
-    held: dict[int, int] = defaultdict(int)
+    held = [0] * len(page.tag)
     for b in content:
-        for element in page.above(page.blocks[b][0]):
-            held[element] += size[b]
+        held[page.blocks[b][0]] += sum(len(part) for _, part in page.blocks[b][1])
+    for e in range(len(held) - 1, 0, -1):
+        held[page.parent[e]] += held[e]
     for tag in ("article", "main"):
-        best = max((e for e in held if page.tag[e] == tag), key=lambda e: (held[e], -e), default=0)
+        best = max((e for e, size in enumerate(held) if size and page.tag[e] == tag), key=lambda e: (held[e], -e), default=0)
         if best and 2 * held[best] > held[0]:
-            return [b for b in blocks if best in page.above(page.blocks[b][0])]
-    place = max((e for e in held if held[e] == held[0]), default=0)  # the innermost around all content
-    kept_parts = {part_of(page, b, place) for b in content}
-    return [b for b in blocks if place in (chain := page.above(page.blocks[b][0]))
-            and (part_of(page, b, place) in kept_parts or HEADINGS.intersection(page.tag[e] for e in chain))]
-
-
-def part_of(page: _Page, block: int, place: int) -> int:
-    """The child of ``place`` that holds the block, or ``place`` itself."""
-    chain = page.above(page.blocks[block][0])
-    return chain[max(chain.index(place) - 1, 0)]
+            part = page.parts(best)
+            return [b for b in blocks if part[page.blocks[b][0]] >= 0]
+    place = max(e for e, size in enumerate(held) if size == held[0])  # the innermost around all content
+    part = page.parts(place)
+    kept = {part[page.blocks[b][0]] for b in content}
+    return [b for b in blocks if (own := part[page.blocks[b][0]]) >= 0 and (own in kept or page.in_heading[page.blocks[b][0]])]
 
 
 def main_text(source: str | None) -> str:

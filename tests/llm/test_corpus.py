@@ -186,6 +186,23 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+def test_sections_of_an_article_stay_and_side_elements_go():
+    page = ("<article><h2 id='social-effects'>Effects</h2><p>One, two.</p><section id='related-work' class='related-work'><p>Three, four.</p>"
+            "</section><div class='related-posts'><p>Read more, now.</p></div><div class='share'><p>Share it.</p></div></article>")
+    assert main_text.main_text(page) == "Effects\n\nOne, two.\n\nThree, four."
+
+
+def test_time_for_open_tags_grows_in_proportion():
+    import time
+
+    def seconds(n):
+        start = time.process_time()
+        assert main_text.main_text("<b>" * n + "text") == "text"
+        return time.process_time() - start
+
+    assert seconds(64_000) < 12 * seconds(16_000) + 0.5
+
+
 def test_main_text_outside_a_teaser_article():
     story = [f"Part {i} of the story, with many words, marks, and more; it goes on for a while." for i in range(6)]
     page = f"<div id=story>{''.join(f'<p>{p}</p>' for p in story)}</div><article><p>Read this too.</p></article>"
