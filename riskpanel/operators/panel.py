@@ -18,6 +18,7 @@ from riskpanel.operators import dimensions as dims
 from riskpanel.operators.joins import left_enrich
 from riskpanel.operators.pupils import present_pupils
 from riskpanel.session import ensure_checkpoint_dir
+from riskpanel.sources.versions import read_versions, write_version
 from riskpanel.spec import NUMERIC, PANEL_COLUMNS
 
 PANEL_YEARS = (2023, 2024)
@@ -81,31 +82,30 @@ def typed_panel(panel: DataFrame, numeric: Sequence[str] = NUMERIC) -> DataFrame
 
 
 def write_panel(panel: DataFrame, path: str) -> int:
-    """Write the panel partitioned by year, replacing what the path held; return its rows.
+    """Write the panel divided by year, replacing the table at ``path``; return its rows.
 
     The row count is read back from the written files, so the number reported is the
     number stored, and the write itself is the only pass over the inputs.
     """
-    (panel.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("ano").parquet(path))
-    return panel.sparkSession.read.parquet(path).count()
+    write_version(panel, path, "ano")
+    return read_panel(panel.sparkSession, path).count()
 
 
 def replace_year(panel_year: DataFrame, path: str, year: int) -> None:
-    """Overwrite only the ``ano = year`` partition of a panel table.
+    """Replace only the year ``year`` of a panel table, in one step.
 
-    Uses dynamic partition overwrite: Spark writes the new partition to a staging folder
-    and swaps it in at commit, so a stopped run leaves the old partition in place and a
-    rerun converges to the same table.
+    The new year is written beside the old one and takes its place when it is complete, so
+    readers see one of them whole, and a run that stopped midway leaves the old one.
     """
-    rows = panel_year.where(F.col("ano") == year)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ano").parquet(path))
+    write_version(panel_year.where(F.col("ano") == year), path, "ano", [year])
 
 
 def read_panel(spark, path: str) -> DataFrame:
-    """Read a written panel back in panel column order (partition column included)."""
-    return read_by_year(spark, path).select(*PANEL_COLUMNS)
+    """Read a written panel back in panel column order."""
+    table = read_versions(spark, path)
+    if table is None:
+        raise FileNotFoundError(f"no panel was written to {path}")
+    return table.select(*PANEL_COLUMNS)
 
 
 def read_by_year(spark, path: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskpanel.operators.pupils import split_valid, upsert_current
+from riskpanel.operators.merge import merge_records
+from riskpanel.operators.pupils import LOADED_AT, split_valid, upsert_current
 from riskpanel.session import run_folder
 from riskpanel.sources.tables import SCHEMAS, read_table, table_path
+from riskpanel.sources.versions import write_version
 from riskpanel.streaming.ingest import read_current, start_ingest
 
 
@@ -39,6 +42,29 @@ def stream_pupil_results(spark: SparkSession, data_dir: str, out_dir: str | None
     return current
 
 
+def merge_delivery(spark: SparkSession, delivery: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Merge the delivery called ``name`` into the table of earlier ones and say what it changed.
+
+    ``out_dir`` holds the bucketed table (``records``) and the rejected rows of every delivery with
+    their reasons (``quarantine``, divided by delivery). A delivery merged again under its name
+    replaces its own rejected rows only.
+    """
+    good, bad = split_valid(delivery)
+    write_version(bad.withColumn("delivery", F.lit(name)), f"{out_dir}/quarantine", "delivery", [name])
+    return merge_records(spark, good, f"{out_dir}/records")
+
+
+def merge_pupil_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         loaded_before: str = "2025-04-01 00:00:00+00:00") -> DataFrame:
+    """Write the records loaded before a date, merge all later ones into them, and return every
+    pupil's current record with the change that the later delivery made."""
+    out = out_dir or run_folder(spark, "records")
+    records = read_table(spark, data_dir, "pupil_results")
+    earlier = F.coalesce(F.col(LOADED_AT) < F.lit(loaded_before).cast("timestamp"), F.lit(False))
+    merge_delivery(spark, records.where(earlier), out, "earlier")
+    return merge_delivery(spark, records.where(~earlier), out, "later")
+
+
 INGEST_SQL = """
 select * exclude (_pos) from (
   select *, row_number() over (partition by id_aluno order by carregado_em desc) as _pos
@@ -47,3 +73,15 @@ select * exclude (_pos) from (
     and (peso_aluno is null or peso_aluno >= 0) and presenca in ('Presente', 'Ausente'))
 where _pos = 1
 """
+
+MERGE_SQL = f"""
+with good as (
+  select * from pupil_results
+  where id_aluno is not null and ano is not null and carregado_em is not null and ano in (2023, 2024)
+    and (peso_aluno is null or peso_aluno >= 0) and presenca in ('Presente', 'Ausente')),
+earlier as (select id_aluno, max(carregado_em) as stored from good
+            where carregado_em < timestamptz '2025-04-01 00:00:00+00' group by id_aluno)
+select c.*, case when e.id_aluno is null then 'inserted' when c.carregado_em > e.stored then 'updated'
+            else 'kept' end as change
+from ({INGEST_SQL}) c left join earlier e using (id_aluno)
+"""
