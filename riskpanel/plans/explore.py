@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.operators import profile
+from riskpanel.operators.context import against_context
 from riskpanel.operators.pupils import present_pupils as _present
 from riskpanel.plans.assemble import FEATURE_PANEL_SQL, PRESENT_PUPILS_SQL, feature_panel
 from riskpanel.sources.tables import read_table
@@ -94,6 +95,21 @@ def municipal_profile_2024(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id_municipio", *PROFILE_ATTRIBUTES, "taxa_2024", "regiao")
 
 
+def state_performance_vs_context(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Weighted literacy rate of each state against what its pupils' context predicts.
+
+    The expectation comes from a linear model of the other states' pupils, so a state that
+    does better than its context is not part of its own yardstick.
+    """
+    needed = ["alfabetizado", "peso_aluno", "sigla_uf"]
+    rows = feature_panel(spark, data_dir).where(F.col("ano") == year).dropna(subset=needed)
+    compared = against_context(rows, NUMERIC, "rede", "sigla_uf", "alfabetizado", "peso_aluno")
+    gap = 100 * (F.col("observed") - F.col("expected"))
+    return (compared.select("sigla_uf", "n", F.col("observed").alias("taxa_observada"),
+                            F.col("expected").alias("taxa_esperada"), gap.alias("diferenca_pontos"))
+            .orderBy(F.col("diferenca_pontos").desc_nulls_last(), "sigla_uf"))
+
+
 def approx_quintile_edges(spark: SparkSession, data_dir: str, feature: str = "idhm",
                           accuracy: int = 10_000) -> DataFrame:
     """Quintile edges of a feature over 2024 pupils from a quantile sketch (rank error
