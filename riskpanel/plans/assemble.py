@@ -105,13 +105,18 @@ def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, role string")
 
 
+def latest_targets(targets: DataFrame) -> DataFrame:
+    """Baseline rate and yearly targets per municipality and network in the latest snapshot."""
+    return dims.latest_snapshot(targets).select(
+        "id_municipio", "rede", F.col("taxa_alfabetizacao").alias("taxa_base"),
+        *[f"meta_alfabetizacao_{y}" for y in range(2024, 2031)])
+
+
 def export_decision_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the name directory and the latest targets snapshot as Parquet; return the targets."""
     out = out_dir or run_folder(spark, "decision-inputs")
     directory = read_table(spark, data_dir, "municipalities").select("id_municipio", "nome", "sigla_uf")
-    targets = dims.latest_snapshot(read_table(spark, data_dir, "literacy_targets"))
-    targets = targets.select("id_municipio", "rede", F.col("taxa_alfabetizacao").alias("taxa_base"),
-                             *[f"meta_alfabetizacao_{y}" for y in range(2024, 2031)])
+    targets = latest_targets(read_table(spark, data_dir, "literacy_targets"))
     directory.write.mode("overwrite").parquet(f"{out}/municipalities")
     targets.write.mode("overwrite").parquet(f"{out}/literacy_targets")
     return spark.read.parquet(f"{out}/literacy_targets")
