@@ -30,13 +30,12 @@ def standardized_points(profiles: DataFrame, columns: Sequence[str], key: str =
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(scaled).select(key, "features")
 
 
-def best_kmeans(points: DataFrame, k: int, seed: int = 42, starts: int = 10, parallelism: int = 4,
-                rows_per_partition: int = 100_000, key: str = "id_municipio"):
-    """Lowest within-cluster sum of squares over ``starts`` seeded runs (seeds seed..seed+starts-1).
+def kmeans_runs(points: DataFrame, k: int, seed: int = 42, starts: int = 10, parallelism: int = 4,
+                rows_per_partition: int = 100_000, key: str = "id_municipio") -> list[tuple]:
+    """(within-cluster sum of squares, start, model) of ``starts`` seeded runs (seeds seed..seed+starts-1).
 
     Each run iterates until no centre moves (tolerance 0), so the partition is a k-means
-    fixed point. The runs are independent MLlib jobs submitted from a small thread pool;
-    the earliest start wins a tie in cost.
+    fixed point. The runs are independent MLlib jobs submitted from a small thread pool.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -49,8 +48,42 @@ def best_kmeans(points: DataFrame, k: int, seed: int = 42, starts: int = 10, par
         return model.summary.trainingCost, i, model
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fits = list(pool.map(run, range(starts)))
-    return min(fits, key=lambda f: (f[0], f[1]))[2]
+        return list(pool.map(run, range(starts)))
+
+
+def best_run(runs: list[tuple]) -> tuple:
+    """The run of lowest cost; the earliest start wins a tie."""
+    return min(runs, key=lambda r: (r[0], r[1]))
+
+
+def best_kmeans(points: DataFrame, k: int, **settings):
+    """The model of the best of several seeded runs."""
+    return best_run(kmeans_runs(points, k, **settings))[2]
+
+
+def start_agreement(points: DataFrame, runs: list[tuple]) -> DataFrame:
+    """(start, agreement): adjusted Rand index between each run's partition and the best run's.
+
+    Pairs of points are counted from the sizes of the clusters and of their overlaps, so no
+    pair is ever formed. Two partitions that leave nothing to compare agree fully.
+    """
+    kept = best_run(runs)[1]
+    for _, start, model in runs:
+        points = model.copy({model.predictionCol: f"_{start}"}).transform(points)
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("start"), F.col(f"_{s}").alias("own")) for _, s, _ in runs]))
+    overlaps = (points.select(F.col(f"_{kept}").alias("kept"), each.alias("e"))
+                .groupBy("e.start", "kept", "e.own").agg(F.count(F.lit(1)).alias("n")))
+
+    def pairs(by: list[str], name: str) -> DataFrame:
+        sizes = overlaps.groupBy("start", *by).agg(F.sum("n").cast("double").alias("n"))
+        return sizes.groupBy("start").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias(name))
+
+    counted = pairs(["kept", "own"], "both")
+    for by, name in ((["kept"], "a"), (["own"], "b"), ([], "all")):
+        counted = counted.join(pairs(by, name), "start")
+    chance = F.try_divide(F.col("a") * F.col("b"), F.col("all"))
+    index = F.try_divide(F.col("both") - chance, (F.col("a") + F.col("b")) / 2 - chance)
+    return counted.select("start", F.coalesce(index, F.lit(1.0)).alias("agreement"))
 
 
 def assign(model, points: DataFrame, key: str = "id_municipio") -> DataFrame:

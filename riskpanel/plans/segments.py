@@ -48,6 +48,19 @@ def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "k int, silhouette double, chosen boolean")
 
 
+def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the families depend on the start: cost of each of the 10 starts, and how well
+    its partition agrees with the one that was kept."""
+    points = _points(_profiles(spark, data_dir))
+    _, k, _ = _silhouettes(points)
+    runs = S.kmeans_runs(points, k)
+    kept = S.best_run(runs)[1]
+    costs = spark.createDataFrame([(start, k, float(cost), start == kept) for cost, start, _ in runs],
+                                  "start int, k int, wcss double, kept boolean")
+    return (costs.join(S.start_agreement(points, runs), "start")
+            .select((F.col("start") + 1).alias("start"), "k", "wcss", "agreement", "kept").orderBy("start"))
+
+
 def _segments(spark, data_dir):
     profiles = _profiles(spark, data_dir)
     points = _points(profiles)

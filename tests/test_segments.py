@@ -68,3 +68,29 @@ def test_silhouette_measures_a_sample_against_all_points(spark):
     order = sorted(range(60), key=lambda i: hashlib.md5(f"42:{i:02}".encode()).hexdigest())
     assert S.silhouette(df, sample_size=15) == pytest.approx(np.mean([scores[i] for i in order[:15]]))
     assert S.silhouette(df) == pytest.approx(np.mean(scores))
+
+
+def test_agreement_of_starts_equals_pair_counting(spark, points):
+    from itertools import combinations
+    _, pts = points
+    runs = S.kmeans_runs(pts, 4, starts=4)
+    kept = S.best_run(runs)[1]
+    labels = {}
+    for _, start, model in runs:
+        labels[start] = {r.id_municipio: r.cluster for r in S.assign(model, pts).collect()}
+    got = {r.start: r.agreement for r in S.start_agreement(pts, runs).collect()}
+    pairs = list(combinations(sorted(labels[kept]), 2))
+    for start, own in labels.items():
+        a = [labels[kept][x] == labels[kept][y] for x, y in pairs]
+        b = [own[x] == own[y] for x, y in pairs]
+        both, chance = sum(x and y for x, y in zip(a, b)), sum(a) * sum(b) / len(pairs)
+        assert got[start] == pytest.approx((both - chance) / ((sum(a) + sum(b)) / 2 - chance))
+    assert got[kept] == 1
+
+
+def test_segment_stability(spark, sf001):
+    rows = Sg.segment_stability(spark, sf001).collect()
+    assert [r.start for r in rows] == list(range(1, 11))
+    best = min(rows, key=lambda r: (r.wcss, r.start))
+    assert [r.start for r in rows if r.kept] == [best.start] and best.agreement == 1
+    assert all(r.agreement <= 1 for r in rows)
