@@ -175,16 +175,15 @@ def held_out_auc(scored: DataFrame, by: Sequence[str], label: str = "label",
     return metric_columns(table, 0.5, by).select(*by, F.col("roc_auc_plain").alias("auc"))
 
 
-def cross_validate(rows: DataFrame, folds: DataFrame, candidates: dict[str, Callable[[int], object]],
-                   spec: FeatureSpec = FeatureSpec(), scale_for: Sequence[str] = (), k: int = 3,
-                   group: str = "id_municipio", parallelism: int = 4) -> DataFrame:
-    """Fit each candidate on k-1 folds and score the held-out fold; (model, fold, auc).
+def held_out_scores(rows: DataFrame, folds: DataFrame, candidates: dict[str, Callable[[int], object]],
+                    spec: FeatureSpec = FeatureSpec(), scale_for: Sequence[str] = (), k: int = 3,
+                    group: str = "id_municipio", parallelism: int = 4) -> DataFrame:
+    """Fit each candidate on k-1 folds and score the held-out fold; (label, prob, model, fold).
 
     Every candidate uses the same fold table. A candidate is a factory of estimators
     (given the training row count) or a (factory, feature spec) pair. Fits are submitted from a small thread
     pool so that several MLlib jobs share the cluster (as ``CrossValidator`` does with
-    ``parallelism``); the held-out predictions of all fits are then stacked and measured
-    in one grouped query.
+    ``parallelism``).
     """
     with_fold = rows.join(checked_dimension(folds.select(group, "fold"), [group], "folds"), group, "inner")
     with_fold = sized(with_fold).persist()
@@ -211,7 +210,14 @@ def cross_validate(rows: DataFrame, folds: DataFrame, candidates: dict[str, Call
     scored = preds[0]
     for p in preds[1:]:
         scored = scored.unionByName(p)
-    return held_out_auc(scored, ["model", "fold"])
+    return scored
+
+
+def cross_validate(rows: DataFrame, folds: DataFrame, candidates: dict[str, Callable[[int], object]],
+                   spec: FeatureSpec = FeatureSpec(), scale_for: Sequence[str] = (), k: int = 3,
+                   group: str = "id_municipio", parallelism: int = 4) -> DataFrame:
+    """(model, fold, auc) of each candidate's held-out scores, measured in one grouped query."""
+    return held_out_auc(held_out_scores(rows, folds, candidates, spec, scale_for, k, group, parallelism), ["model", "fold"])
 
 
 def search_boosting(rows: DataFrame, folds: DataFrame, settings: Sequence[Boosting], spec: FeatureSpec = FeatureSpec(),

@@ -280,6 +280,12 @@ def train_tuned_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.where(F.col("ano") == TEST_YEAR).select(*PRED_KEYS, "prob_alfabetizado")
 
 
+def chosen_model(spark: SparkSession, trained: str) -> str:
+    """The candidate with the best cross-validated AUC of a training job, the baseline aside."""
+    ranked = spark.read.parquet(f"{trained}/cv_auc").where(F.col("model") != "majority_baseline")
+    return ranked.orderBy(F.col("auc_mean").desc_nulls_last(), "model").first()["model"]
+
+
 def train_score_temporal(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          candidates: dict | None = None) -> DataFrame:
     """Choose a model by grouped cross-validation on 2023, refit it on all of 2023
@@ -295,8 +301,7 @@ def train_score_temporal(spark: SparkSession, data_dir: str, out_dir: str | None
     cv = M.summarize_folds(M.cross_validate(rows, folds, candidates, SPEC, scale_for=["logistic_regression"],
                                             parallelism=6))
     cv.write.mode("overwrite").parquet(f"{out}/cv_auc")
-    ranked = [r.model for r in spark.read.parquet(f"{out}/cv_auc").orderBy(F.col("auc_mean").desc_nulls_last(), "model").collect()]
-    chosen = next(m for m in ranked if m != "majority_baseline")
+    chosen = chosen_model(spark, out)
     written = _save_and_score(spark, panel, candidates[chosen], out, scale=chosen == "logistic_regression")
     E.write_report(E.nested_report(_year_metrics(written)), f"{out}/metrics")
     print(f"training outputs in {out}; chosen model: {chosen}")
