@@ -35,8 +35,8 @@ SLICE_BYTES = 1_000_000
 SHARD_BYTES = 1_000_000
 SHARD_ROWS = 1_000
 ANCHOR_ROWS = 1_000
-FILTER_WORDS = 2**19
-BROADCAST_ROWS = 2_000_000
+FILTER_WORDS = 2**20
+BROADCAST_ROWS = 100_000
 
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -93,26 +93,55 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[first], start, strings, anchor, hashes.of(start, start + strings + LENGTH - 1)
 
 
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """A table of fixed size with one bit set for each value of the only column."""
+    words = hashes.toDF("hash").groupBy(F.pmod(F.shiftrightunsigned("hash", 6), F.lit(FILTER_WORDS)).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros(FILTER_WORDS, np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def maybe_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among those of the table; those that are always pass."""
+    hashes = hashes.view(np.uint64)
+    word = (hashes >> np.uint64(6)) % np.uint64(len(table))
+    return (table[word.astype(np.int64)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _only(table: np.ndarray):
+    """Rows whose first column may be in the table, without that column."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = batch.filter(pa.array(maybe_in(table, batch.column(0).to_numpy())))
+            if kept.num_rows:
+                yield kept.select(kept.schema.names[1:])
+
+    return run
+
+
 def _each_slice(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data, offsets = text_bytes(texts)
     for first, last in slices(offsets, SLICE_BYTES):
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, data, offsets in _each_slice(batch.column(0)):
-            yield pa.RecordBatch.from_arrays([pa.array(segments(data, offsets)[3].view(np.int64))], names=["anchor"])
+def _anchors(chosen: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _only(chosen)(batches):
+            for _, data, offsets in _each_slice(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([pa.array(segments(data, offsets)[3].view(np.int64))], names=["anchor"])
+
+    return run
 
 
-def _cut_segments(likely: np.ndarray):
-    """Segments with their text, where the anchor may occur again."""
+def _cut_segments(chosen: np.ndarray, likely: np.ndarray):
+    """Segments of the chosen rows with their text, where the anchor may occur again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _only(chosen)(batches):
             for row, data, offsets in _each_slice(batch.column(1)):
                 text, start, strings, anchor, own = segments(data, offsets)
-                word = (anchor >> np.uint64(6)) % np.uint64(FILTER_WORDS)
-                kept = np.flatnonzero(likely[word.astype(np.int64)] >> (anchor & np.uint64(63)) & np.uint64(1))
+                kept = np.flatnonzero(maybe_in(likely, anchor))
                 parts = [data[a:a + n + LENGTH - 1].tobytes() for a, n in zip(start[kept], strings[kept])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text[kept] + row)), pa.array(start[kept] - offsets[text[kept]]),
@@ -294,18 +323,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sizes = docs.select("id", "digest", F.octet_length("text").cast("long").alias("n_bytes"),
                         F.sha2(F.col("text").cast("binary"), 256).alias("sha256"),
                         *([F.col("text").cast("binary").alias("whole")] if keep_text else [])).checkpoint()
-    copied = sizes.groupBy(F.col("digest").alias("copied")).agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1").checkpoint()
-    once = docs.join(_small(copied), F.col("digest") == F.col("copied"), "left").where(
-        F.col("n").isNull() | F.col("id").eqNullSafe(F.col("first"))).select("digest", "text").where(F.octet_length("text") >= LENGTH)
+    copied = sizes.groupBy(F.col("digest").alias("copied")).agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+
+    # One row of every text is compared. The bit tables choose texts where they are read, so none is shuffled or
+    # broadcast for it. A copy that shares its bit with a chosen row is compared as well, which changes no result.
+    row = F.xxhash64("digest", "id")
+    long = F.octet_length("text") >= LENGTH
+    chosen = bit_table(sizes.where(F.col("n_bytes") >= LENGTH).groupBy("digest").agg(F.min("id").alias("id")).select(row))
+    once = docs.where(long).select(row.alias("row"), "digest", "text")
 
     # A fixed-size bit table of the anchors that occur again; anchors that only share a bit do no harm.
-    again = once.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    words = again.groupBy(F.pmod(F.shiftrightunsigned("anchor", 6), F.lit(FILTER_WORDS)).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits")).toArrow()
-    likely = np.zeros(FILTER_WORDS, np.uint64)
-    likely[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    found = once.mapInArrow(_cut_segments(likely), "digest string, start long, anchor long, own long, part binary")
-    found = found.checkpoint()
+    again = once.mapInArrow(_anchors(chosen), "anchor long").groupBy("anchor").count().where("count > 1")
+    found = once.mapInArrow(_cut_segments(chosen, bit_table(again.select("anchor"))),
+                            "digest string, start long, anchor long, own long, part binary").checkpoint()
 
     # Segments that are equal as a whole need no comparison; one of each is compared with the others of its anchor.
     same = ["anchor", "own"]
@@ -316,11 +346,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "digest", F.transform("spans", lambda s: F.transform(s, lambda x: x + F.col("start"))).alias("spans"))
     spans = spans.groupBy(F.col("digest").alias("of")).agg(F.flatten(F.collect_list("spans")).alias("spans"))
     spans = spans.join(copied, F.col("of") == F.col("copied"), "left_anti").checkpoint()
-    changed = docs.join(_small(spans), F.col("digest") == F.col("of")).select("digest", "text", "spans").mapInArrow(
+    # Only texts that may lose something meet the spans, which are too many to be broadcast.
+    changing = docs.where(long).select(F.xxhash64("digest").alias("key"), "digest", "text").mapInArrow(
+        _only(bit_table(spans.select(F.xxhash64("of")))), "digest string, text string")
+    changed = changing.join(spans, F.col("digest") == F.col("of")).select("digest", "text", "spans").mapInArrow(
         _remove, "digest string, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
     # Rows of texts that occur several times need nothing from the comparison, so a common text burdens no join.
-    sizes = sizes.join(_small(copied), F.col("digest") == F.col("copied"), "left").drop("first")
+    sizes = sizes.join(_small(copied), F.col("digest") == F.col("copied"), "left")
     single = sizes.where("n is null").join(changed if keep_text else changed.drop("kept"), "digest", "left")
     result = single.unionByName(sizes.where("n is not null"), allowMissingColumns=True)
     gone = F.col("n").isNotNull() & (F.col("n_bytes") >= LENGTH)

@@ -92,6 +92,17 @@ def test_repeated_passages_equal_brute_force(spark, anchor_rows):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 
+def test_repeats_are_not_broadcast_and_full_filters_lose_none(spark, monkeypatch):
+    docs = documents(spark, TEXTS)
+    hinted, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: hinted.append(df) or broadcast(df))
+    want = sorted(map(str, repeated_passages.remove_repeats(docs).collect()))
+    assert not any("spans" in df.columns for df in hinted)
+    monkeypatch.setattr(repeated_passages, "FILTER_WORDS", 1)
+    monkeypatch.setattr(repeated_passages, "BROADCAST_ROWS", 0)
+    assert sorted(map(str, repeated_passages.remove_repeats(docs).collect())) == want
+
+
 def test_similar_texts(spark):
     got = near_duplicates.similar_texts(documents(spark)).collect()
     assert len(got) == len(TEXTS)
