@@ -83,6 +83,22 @@ def test_many_vectors_are_left_to_sparks_own_trees(rows, monkeypatch):
         assert scored.where(vector_to_array("probability")[1].between(0, 1)).count() == rows.count()
 
 
+def test_forest_of_many_vectors_stays_in_files_and_is_read_in_parts(rows, monkeypatch):
+    settings = B.Forest(trees=20, max_depth=5)
+    monkeypatch.setattr(B, "MAX_VECTORS", 10)
+    monkeypatch.setattr(B.CountedTreesModel, "nodes", property(lambda model: pytest.fail("all nodes were gathered")))
+    model = B.CountedTrees(settings).fit(rows)
+    assert [len(part.value) for part in model._parts()] == [8, 8, 4]
+    got = model.transform(rows).select("v", vector_to_array("probability")[1].alias("p")).distinct().toPandas()
+
+    groups = rows.groupBy("v").agg(F.count("*").alias("n"), F.sum("label").alias("positive")).toPandas()
+    x = np.stack(groups["v"].to_numpy())
+    order = np.lexsort(x.T)
+    data = B.Binned(x[order], groups["n"].to_numpy()[order], groups["positive"].to_numpy()[order])
+    want = Ensemble([B.plant(data, settings, i) for i in range(20)], np.ones(20), 1 / 20, 4).raw(np.stack(got["v"].to_numpy()))
+    assert got["p"].to_numpy() == pytest.approx(want)
+
+
 def test_unused_feature_has_no_importance(spark, rows):
     names = ["a", "b", "c", "one"]
     wide = rows.select("id_aluno", "label", *[F.col("v")[i].alias(c) for i, c in enumerate(names)])
