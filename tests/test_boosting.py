@@ -115,3 +115,10 @@ def test_search_and_refit(spark, sf0001, tmp_path):
     assert report.test.plain.roc_auc > 0.5 and scored.where("prob_alfabetizado between 0 and 1").count() == scored.count()
     model = PipelineModel.load(str(tmp_path / "model")).stages[-1]
     assert model.nodes["tree"].max() == 10
+
+
+def test_scoring_gathers_no_nodes(rows, monkeypatch):
+    model = B.CountedTrees(B.Forest(trees=10, max_depth=5)).fit(rows)
+    monkeypatch.setattr(type(rows), "toPandas", lambda df: pytest.fail("nodes were gathered"))
+    assert all(isinstance(tree, bytes) for part in model._parts() for tree in part.value)
+    assert model.transform(rows).where(vector_to_array("probability")[1].between(0, 1)).count() == rows.count()

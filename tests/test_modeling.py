@@ -157,3 +157,33 @@ def test_training_partitions_depend_on_the_rows_alone(spark):
 
     rows = spark.range(500).withColumnRenamed("id", "id_aluno")
     assert dealt(rows.repartition(3)) == dealt(rows.repartition(7).orderBy(F.desc("id_aluno")))
+
+
+@pytest.fixture(scope="module")
+def repeated_features(spark):
+    """Many pupils of few schools, so that their features repeat."""
+    rows = [(i, f"m{i % 9}", float(i % 9), "a" if i % 2 else "b", (i * 7 + i // 5) % 9 < i % 9) for i in range(900)]
+    return spark.createDataFrame(rows, "id_aluno long, id_municipio string, x double, c string, alfabetizado boolean") \
+        .withColumn("label", F.col("alfabetizado").cast("double"))
+
+
+def test_model_of_counted_features_equals_that_of_all_rows(repeated_features):
+    from pyspark.ml import Pipeline
+    spec = M.FeatureSpec(numeric=("x",), categorical=("c",))
+    exact = M.logistic_regression(900).setTol(1e-12)
+    counted = M.fit(exact, repeated_features, spec, scale=True).stages[-1]
+    stages = feat.preprocessing_stages(spec.numeric, spec.categorical, scale=True)
+    plain = Pipeline(stages=[*stages, exact]).fit(repeated_features).stages[-1]
+    assert counted.coefficients.toArray() == pytest.approx(plain.coefficients.toArray(), rel=1e-5, abs=1e-6)
+    assert counted.intercept == pytest.approx(plain.intercept, rel=1e-5, abs=1e-6)
+
+
+def test_held_out_features_are_scored_once(repeated_features):
+    folds = M.group_kfold(repeated_features)
+    candidates = {"none": lambda n: None, "logistic": lambda n: M.logistic_regression(n), "trees": lambda n: M.boosted_trees(rounds=5)}
+    spec = M.FeatureSpec(numeric=("x",), categorical=("c",))
+    scored = M.held_out_scores(repeated_features, folds, candidates, spec, ["logistic"]).toPandas()
+    assert set(scored.groupby("model")["weight"].sum()) == {900.0}
+    assert len(scored) <= 3 * 9 * 2 * 2  # models, schools, values of c, labels
+    auc = {r.model: r.auc_mean for r in M.summarize_folds(M.cross_validate(repeated_features, folds, candidates, spec, ["logistic"])).collect()}
+    assert auc["none"] == 0.5 and auc["logistic"] > 0.6
