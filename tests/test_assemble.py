@@ -102,3 +102,9 @@ def test_rebuild_replaces_all_years_and_keeps_the_year_long(spark, tmp_path):
     written = P.read_panel(spark, path)
     assert dict(written.dtypes)["ano"] == "bigint"
     assert [r.ano for r in written.collect()] == [2023]
+
+
+def test_panel_keeps_resolved_pupils_in_parquet_files(spark, sf0001, monkeypatch):
+    whole = A.feature_panel(spark, sf0001)
+    monkeypatch.setattr(type(whole), "checkpoint", lambda df, eager=True: pytest.fail("whole rows were checkpointed"))
+    assert A.feature_panel(spark, sf0001).count() == whole.count()
