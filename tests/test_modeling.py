@@ -187,3 +187,16 @@ def test_held_out_features_are_scored_once(repeated_features):
     assert len(scored) <= 3 * 9 * 2 * 2  # models, schools, values of c, labels
     auc = {r.model: r.auc_mean for r in M.summarize_folds(M.cross_validate(repeated_features, folds, candidates, spec, ["logistic"])).collect()}
     assert auc["none"] == 0.5 and auc["logistic"] > 0.6
+
+
+def test_preprocessing_of_counted_rows_equals_that_of_all_rows(spark):
+    rows = [(float(i % 7) ** 2 if i % 5 else None, 0.1, 1.0 * (i % 3 == 0)) for i in range(210)]
+    df = spark.createDataFrame(rows, "x double, same double, label double")
+    counted = M.counted_features(df, M.FeatureSpec(numeric=("x", "same"), categorical=()))
+    assert counted.count() == 8 and counted.agg(F.sum("n"), F.sum("positive")).first() == (210, 70.0)
+    learned = []
+    for data, weight in ((df, {}), (counted, {"weightCol": "n"})):
+        imputer = feat.MedianImputer(inputCols=["x", "same"], **weight).fit(data)
+        scaler = feat.PopulationScaler(inputCols=["x", "same"], **weight).fit(imputer.transform(data))
+        learned.append([*imputer.fills().values(), *(v for pair in scaler.stats().values() for v in pair)])
+    assert learned[1] == pytest.approx(learned[0], rel=1e-12)
