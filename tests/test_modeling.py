@@ -178,6 +178,26 @@ def test_model_of_counted_features_equals_that_of_all_rows(repeated_features):
     assert counted.intercept == pytest.approx(plain.intercept, rel=1e-5, abs=1e-6)
 
 
+def test_logistic_regression_finds_the_optimum_in_few_passes(spark, repeated_features, tmp_path, monkeypatch):
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.classification import LogisticRegression
+
+    from riskpanel.operators import logistic as L
+    passes = []
+    summed = L._summed
+    monkeypatch.setattr(L, "_summed", lambda *a: passes.append(1) or summed(*a))
+    ready = Pipeline(stages=feat.preprocessing_stages(("x",), ("c",), scale=True)).fit(repeated_features).transform(repeated_features)
+    model = M.logistic_regression(900).fit(ready)
+    exact = LogisticRegression(regParam=1 / 900, standardization=False, maxIter=1000, tol=1e-13).fit(ready)
+    assert model.coefficients.toArray() == pytest.approx(exact.coefficients.toArray(), rel=1e-5, abs=1e-6)
+    assert model.intercept == pytest.approx(exact.intercept, rel=1e-5, abs=1e-6)
+    assert len(passes) <= 10
+    PipelineModel(stages=[model]).write().save(str(tmp_path / "model"))
+    found, again, want = (M.score(m, ready, ["id_aluno"], "p").orderBy("id_aluno").toPandas()["p"].to_numpy()
+                          for m in (model, PipelineModel.load(str(tmp_path / "model")), exact))
+    assert (found == again).all() and found == pytest.approx(want, rel=1e-5)
+
+
 def test_held_out_features_are_scored_once(repeated_features):
     folds = M.group_kfold(repeated_features)
     candidates = {"none": lambda n: None, "logistic": lambda n: M.logistic_regression(n), "trees": lambda n: M.boosted_trees(rounds=5)}
