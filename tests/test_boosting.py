@@ -46,6 +46,24 @@ def test_trees_score_as_they_were_grown():
     assert 0 <= shares.min() and shares.max() <= 1 and B.area_under_curve(shares, n, positive) > 0.8
 
 
+def test_neighbours_are_summed_together(monkeypatch):
+    rng = np.random.default_rng(3)
+    places = np.column_stack([rng.normal(size=(40, 3)).round(1), rng.integers(0, 2, (40, 2))])
+    x = np.column_stack([np.tile(np.arange(25.0), 40), np.repeat(places, 25, axis=0)])
+    n = rng.integers(1, 30, len(x))
+    positive = rng.binomial(n, 1 / (1 + np.exp(-x[:, 1] - x[:, 0] / 10)))
+    settings = B.Boosting(rounds=8, max_depth=4, row_share=0.8)
+    plain = list(B.boost(B.Binned(x, n, positive), settings))
+    monkeypatch.setattr(B, "RUNS_FROM", 0)
+    monkeypatch.setattr(B, "RUN_BLOCK", 7)
+    data = B.Binned(x, n, positive)
+    monkeypatch.setattr(B.Binned, "others", property(lambda data: pytest.fail("every vector was looked at for every feature")))
+    joined = list(B.boost(data, settings))
+    assert len(data.runs[2]) == len(np.unique(places, axis=0))
+    scores = [Ensemble(trees, np.ones(9), 1.0, 6).raw(x) for trees in (plain, joined)]
+    assert scores[1] == pytest.approx(scores[0], rel=1e-9)
+
+
 def test_area_under_curve_counts_pairs():
     score, n, positive = np.array([0.1, 0.5, 0.5, 0.9]), np.array([3, 2, 2, 1]), np.array([1, 1, 0, 1])
     pos = np.repeat(score, positive)
