@@ -16,7 +16,7 @@ from riskpanel.operators.pupils import LOADED_AT, UNIT
 from riskpanel.sources.versions import VERSION, commits, read_versions, write_version
 
 BUCKET = "bucket"
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 250_000  # a task can order several buckets in memory
 
 
 def bucket_of(unit: str, buckets: int) -> Column:
@@ -55,11 +55,12 @@ def merge_records(spark: SparkSession, delivery: DataFrame, path: str, unit: str
 
 
 def _resolve(both: DataFrame, unit: str, loaded_at: str) -> DataFrame:
-    """The standing row of each unit; one shuffle by bucket serves the choice and the write."""
-    same = Window.partitionBy(BUCKET, unit)
+    """The standing row of each unit; one shuffle and one sort by bucket serve the choice and the write."""
+    same = Window.partitionBy(BUCKET, unit).orderBy(F.col(loaded_at).desc(), F.col("_stored").desc())
+    every = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (both.repartition(BUCKET)
-            .withColumn("_known", F.max("_stored").over(same))
-            .withColumn("_pos", F.row_number().over(same.orderBy(F.col(loaded_at).desc(), F.col("_stored").desc())))
+            .withColumn("_known", F.max("_stored").over(every))
+            .withColumn("_pos", F.row_number().over(same))
             .where(F.col("_pos") == 1)
             .withColumn("change", F.when(F.col("_stored"), "kept").when(F.col("_known"), "updated").otherwise("inserted"))
             .drop("_known", "_pos", "_stored"))

@@ -112,3 +112,10 @@ def test_merge_rewrites_only_touched_buckets_and_divides_a_grown_table_anew(spar
 def test_merged_delivery_matches_sql(spark, request, which):
     con = request.getfixturevalue("duck_sf001" if which == "sf001" else "duck_odd")
     assert_same(I.merge_pupil_delivery(spark, request.getfixturevalue(which)), con, I.MERGE_SQL, ["id_aluno"])
+
+
+def test_a_merge_sorts_records_once(spark, capsys):
+    from riskpanel.operators import merge
+    rows = delivery(spark, [record(i, 1) for i in range(5)]).withColumn(merge.BUCKET, F.lit(0)).withColumn("_stored", F.lit(False))
+    merge._resolve(rows, merge.UNIT, merge.LOADED_AT).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
